@@ -86,3 +86,13 @@ def run_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and continue from the copy.
+
+    Cuts the lineage (and the plan) of multi-step jobs; a lost executor then
+    recomputes from the copy, not from the raw tables.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
