@@ -108,7 +108,6 @@ def quarantine_flags(commits: DataFrame) -> DataFrame:
     null_feature = F.lit(False)
     for c in NUMERIC_FEATURES:
         null_feature = null_feature | F.col(c).isNull()
-    null_feature = null_feature | F.col("fix").isNull()
     return commits.select(
         "*",
         (F.col("fix").isNotNull() & ~F.col("fix").isin("True", "False")).alias("odd_fix"),
