@@ -87,13 +87,14 @@ def _folds_before(queries: DataFrame, folds: DataFrame) -> DataFrame:
 
 
 def label_history(
-    changes: DataFrame, start: int, step: int, waiting_seconds: int
+    changes: DataFrame, start: int, step: int, waiting_seconds: int, carry=()
 ) -> tuple[DataFrame, DataFrame]:
     """Per change of a project with folds: seq, test_fold, clean_from, defect_from.
 
     Returns ``(history, folds)``. ``clean_from`` is the least fold that holds the
     change in training with its commit at least ``waiting_seconds`` before the
     fold's clock; ``defect_from`` the least fold that holds it after its fix.
+    ``carry`` names further change columns to keep (such as the features).
     """
     seqd = sequenced(changes.withColumn("timestamp_fix", fix_time()))
     folds = materialize(expanding_fold_table(seqd, start, step))
@@ -127,6 +128,7 @@ def label_history(
         .cast("int").alias("test_fold"),
         first_fold(F.col("_g_clean")).alias("clean_from"),
         first_fold(F.col("_g_defect")).alias("defect_from"),
+        *carry,
     )
     return materialize(hist), folds
 
