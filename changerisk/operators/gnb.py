@@ -116,26 +116,36 @@ def fit(
 
 
 def _wide_model(model: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
-    """One row per group with per-class log prior, means and variances as columns."""
+    """One row per group: per class, the log prior and arrays of means and variances."""
+    pos = {f: i for i, f in enumerate(features)}
+    order = F.create_map(*[x for f in features for x in (F.lit(f), F.lit(pos[f]))])
+    ranked = model.withColumn("_pos", order[F.col("feature")])
+    per_class = ranked.groupBy(*keys, "target").agg(
+        F.log(F.first("prior")).alias("_lp"),
+        F.sort_array(F.collect_list(F.struct("_pos", "mean", "smoothed_variance"))).alias("_mv"),
+    )
     aggs = []
     for c in (0, 1):
         is_c = F.col("target") == c
-        aggs.append(F.max(F.when(is_c, F.log("prior"))).alias(f"_lp{c}"))
-        for i, f in enumerate(features):
-            sel = is_c & (F.col("feature") == f)
-            aggs.append(F.max(F.when(sel, F.col("mean"))).alias(f"_m{c}_{i}"))
-            aggs.append(F.max(F.when(sel, F.col("smoothed_variance"))).alias(f"_v{c}_{i}"))
-    return model.groupBy(*keys).agg(*aggs)
+        aggs.append(F.max(F.when(is_c, F.col("_lp"))).alias(f"_lp{c}"))
+        aggs.append(F.max(F.when(is_c, F.col("_mv.mean"))).alias(f"_m{c}"))
+        aggs.append(F.max(F.when(is_c, F.col("_mv.smoothed_variance"))).alias(f"_v{c}"))
+    return per_class.groupBy(*keys).agg(*aggs)
 
 
 def log_likelihood(c: int, features: Sequence[str]) -> Column:
-    """Joint log-likelihood of class ``c`` for a row joined to its wide model."""
-    total = F.col(f"_lp{c}")
-    for i, f in enumerate(features):
-        v = F.col(f"_v{c}_{i}")
-        d = F.col(f).cast("double") - F.col(f"_m{c}_{i}")
-        total = total - 0.5 * F.log(F.lit(2 * math.pi) * v) - F.try_divide(d * d, 2 * v)
-    return total
+    """Joint log-likelihood of class ``c`` for a row joined to its wide model.
+
+    One array expression over the features, so the plan stays small however
+    many features there are.
+    """
+    x = F.array(*[F.col(f).cast("double") for f in features])
+    terms = F.zip_with(
+        F.arrays_zip(F.col(f"_m{c}").alias("m"), F.col(f"_v{c}").alias("v")), x,
+        lambda mv, xi: -0.5 * F.log(F.lit(2 * math.pi) * mv["v"])
+        - F.try_divide((xi - mv["m"]) * (xi - mv["m"]), 2 * mv["v"]),
+    )
+    return F.col(f"_lp{c}") + F.aggregate(terms, F.lit(0.0), lambda acc, t: acc + t)
 
 
 def score(
@@ -149,9 +159,10 @@ def score(
     """
     wide = _wide_model(model, keys, features)
     j = df.join(wide, list(keys), "left")
-    ll0, ll1 = log_likelihood(0, features), log_likelihood(1, features)
     has0, has1 = F.col("_lp0").isNotNull(), F.col("_lp1").isNotNull()
-    j = j.withColumn("_ll0", ll0).withColumn("_ll1", ll1)
+    j = j.withColumn("_ll0", log_likelihood(0, features)).withColumn(
+        "_ll1", log_likelihood(1, features)
+    )
     prob = (
         F.when(has0 & has1, 1.0 / (1.0 + F.exp(F.col("_ll0") - F.col("_ll1"))))
         .when(has1, F.lit(1.0))
@@ -165,5 +176,4 @@ def score(
     out = j.withColumn("probability", prob).withColumn(
         "prediction", (F.col("probability") >= 0.5).cast("int")
     ).withColumn("likelier", likelier)
-    return out.drop(*[c for c in out.columns if c.startswith("_lp") or c.startswith("_m")
-                      or c.startswith("_v") or c in ("_ll0", "_ll1")])
+    return out.drop("_lp0", "_lp1", "_m0", "_m1", "_v0", "_v1", "_ll0", "_ll1")
