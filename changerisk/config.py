@@ -6,6 +6,7 @@ import os
 import tempfile
 import uuid
 from dataclasses import dataclass
+from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
@@ -83,8 +84,9 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared folder for one run of one job."""
     path = f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
+    parsed = urlparse(path)
+    if parsed.scheme in ("", "file"):
+        os.makedirs(parsed.path, exist_ok=True)
     return path
 
 
