@@ -174,18 +174,22 @@ def fold_index(history: DataFrame, folds: DataFrame, seed: int, extra: Sequence[
     return {"defects": defects, "clean": clean, "counts": materialize(counts)}
 
 
-def draw_fold_rows(index: dict, draws: DataFrame, seed: int, attempts: int = 8,
-                   max_rounds: int = 64) -> DataFrame:
+def draw_fold_rows(index: dict, draws: DataFrame, seed: int, attempts: int = 16) -> DataFrame:
     """Fill fold draws (project, fold, draw, cls) with uniform labelled training rows.
 
     Defect draws index the defect prefix of the fold. Clean draws try
-    ``attempts`` positions of the clean prefix at a time and keep the first that
-    is still clean in that fold; draws left over try again in a further round.
-    Draws for a class with no rows in the fold are dropped.
+    ``attempts`` positions of the clean prefix and keep the first that is still
+    clean in that fold. A draw whose tries all miss (rare: the miss rate is the
+    share of the prefix that has turned defective, to the power ``attempts``)
+    takes the still-clean row of its fold with the least seeded hash, which is
+    again uniform; that is a grouped minimum, so no fold is held by one task.
+    Draws for a class with no rows in the fold are dropped. One plan, no
+    driver round trips.
     """
     counts = index["counts"]
     d = draws.join(counts, ["project", "fold"])
     keyc = [F.col("project"), F.col("fold"), F.col("draw")]
+    draw_key = ["project", "fold", "draw"]
 
     ones = d.where((F.col("cls") == 1) & (F.col("n1") > 0)).withColumn(
         "r", index_below(seed, F.col("n1"), *keyc)
@@ -194,27 +198,26 @@ def draw_fold_rows(index: dict, draws: DataFrame, seed: int, attempts: int = 8,
         "r", "n1", "k0", "n0"
     ).withColumn("label", F.lit(1))
 
-    zeros = materialize(d.where((F.col("cls") == 0) & (F.col("n0") > 0)).drop("n1", "n0"))
+    zeros = d.where((F.col("cls") == 0) & (F.col("n0") > 0)).drop("n1", "n0")
     clean = index["clean"]
-    found = []
-    for rnd in range(max_rounds):
-        tries = zeros.select(
-            "*", F.explode(F.sequence(F.lit(rnd * attempts), F.lit(rnd * attempts + attempts - 1)))
-            .alias("_a")
-        ).withColumn("r", index_below(seed + 1, F.col("k0"), *keyc, F.col("_a")))
-        hit = tries.join(clean, ["project", "r"]).where(
-            F.col("defect_from").isNull() | (F.col("defect_from") > F.col("fold"))
-        )
-        best = hit.groupBy("project", "fold", "draw").agg(F.min("_a").alias("_a"))
-        chosen = materialize(hit.join(best, ["project", "fold", "draw", "_a"]).drop(
-            "_a", "r", "k0", "defect_from"
-        ).withColumn("label", F.lit(0)))
-        found.append(chosen)
-        zeros = materialize(zeros.join(chosen.select("project", "fold", "draw"),
-                                       ["project", "fold", "draw"], "left_anti"))
-        if zeros.limit(1).count() == 0:
-            break
-    out = got1
-    for part in found:
-        out = out.unionByName(part)
-    return out
+    still_clean = F.col("defect_from").isNull() | (F.col("defect_from") > F.col("fold"))
+    tries = zeros.select(
+        *draw_key, "k0", F.explode(F.sequence(F.lit(0), F.lit(attempts - 1))).alias("_a")
+    ).withColumn("r", index_below(seed + 1, F.col("k0"), *keyc, F.col("_a")))
+    hit = tries.join(clean.select("project", "r", "defect_from"), ["project", "r"]).where(still_clean)
+    first = hit.groupBy(*draw_key).agg(F.min(F.struct("_a", "r")).alias("_first")).select(
+        *draw_key, F.col("_first.r").alias("r")
+    )
+    # draws whose tries all missed: least-hash still-clean row of the fold's prefix
+    missed = zeros.join(first, draw_key, "left_anti").select(*draw_key, "k0")
+    fallback = missed.join(clean.select("project", "r", "defect_from", "change_id"), "project").where(
+        (F.col("r") < F.col("k0")) & still_clean
+    ).groupBy(*draw_key).agg(
+        F.min(F.struct(order_key(seed + 2, *keyc, F.col("change_id")).alias("_h"), "r"))
+        .alias("_least")
+    ).select(*draw_key, F.col("_least.r").alias("r"))
+    picked = first.unionByName(fallback).join(zeros.drop("k0"), draw_key)
+    got0 = picked.join(clean.drop("defect_from"), ["project", "r"]).drop("r").withColumn(
+        "label", F.lit(0)
+    )
+    return got1.unionByName(got0)

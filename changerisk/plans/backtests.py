@@ -35,6 +35,7 @@ def _online_inputs(spark: SparkSession, tables_dir: str, s: Settings):
     hist, folds = fo.label_history(
         changes(spark, tables_dir), s.start, s.step, s.waiting_seconds, carry=FEATURES
     )
+    hist = materialize(hist)
     kept = hist.where(~has_null_feature())
     return hist, kept, folds
 
