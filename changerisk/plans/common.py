@@ -28,7 +28,8 @@ def excluded_counts(df: DataFrame, keys) -> DataFrame:
 
 
 def _nan_null(c: str) -> str:
-    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}"
+    # DuckDB may fold isnan() to false from Parquet column statistics, so test the text form
+    return f"CASE WHEN lower(CAST({c} AS VARCHAR)) LIKE '%nan' THEN NULL ELSE {c} END AS {c}"
 
 
 _NUMERIC = ("ns", "nd", "nf", "entrophy", "la", "ld", "lt", "ndev", "age", "nuc",

@@ -220,7 +220,7 @@ WITH rep AS (
     count(*) FILTER (WHERE ns IS NULL OR nd IS NULL OR nf IS NULL OR entrophy IS NULL
       OR la IS NULL OR ld IS NULL OR lt IS NULL OR ndev IS NULL OR age IS NULL OR nuc IS NULL
       OR exp IS NULL OR rexp IS NULL OR sexp IS NULL) AS null_feature,
-    count(*) FILTER (WHERE isnan(entrophy)) AS nan_entrophy,
+    count(*) FILTER (WHERE lower(CAST(entrophy AS VARCHAR)) LIKE '%nan') AS nan_entrophy,
     count(*) FILTER (WHERE age < 0) AS negative_age
   FROM commits GROUP BY project
 )
