@@ -21,6 +21,7 @@ RULES = (
     ("example.com/de/", "block"),
     ("org/fr/", "allow"),
 )
+SALTS = 32
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -58,7 +59,10 @@ def path_templates(urls: DataFrame, support: int = 5, share: float = 0.05) -> Da
     literals = kept.groupBy("host").agg(
         F.collect_set(F.concat_ws("/", "depth", "segment")).alias("_literals")
     )
-    joined = urls.join(literals, "host", "left")
+    # one host may have most addresses: its few literals are copied to several join keys
+    copies = literals.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = urls.withColumn("_salt", F.pmod(F.hash("path"), F.lit(SALTS)))
+    joined = salted.join(copies, ["host", "_salt"], "left").drop("_salt")
 
     def generalise(segment, depth):
         name = F.concat_ws("/", depth, segment)
