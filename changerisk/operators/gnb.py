@@ -148,105 +148,6 @@ def log_likelihood(c: int, features: Sequence[str]) -> Column:
     return F.col(f"_lp{c}") + F.aggregate(terms, F.lit(0.0), lambda acc, t: acc + t)
 
 
-# --- compact moments: one row per (group, class) with feature arrays -------------------
-#
-# Iterative jobs (boosting rounds) merge and score models many times. There a
-# model is kept as one row per group and class, with ``n`` and arrays ``mean``
-# and ``m2`` in feature order, so a merge is one join and a model one grouping.
-
-
-def array_moments(
-    df: DataFrame, keys: Sequence[str], label: str = "target", features: Sequence[str] = FEATURES
-) -> DataFrame:
-    """Per (keys, class): ``n`` and arrays ``mean`` and ``m2`` over ``features``."""
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for i, f in enumerate(features):
-        x = F.col(f).cast("double")
-        aggs += [F.avg(x).alias(f"_mu{i}"), (F.var_pop(x) * F.count(x)).alias(f"_q{i}")]
-    wide = df.groupBy(*keys, label).agg(*aggs)
-    d = len(features)
-    return wide.select(
-        *keys, F.col(label).alias("target"), "n",
-        F.array(*[F.col(f"_mu{i}") for i in range(d)]).alias("mean"),
-        F.array(*[F.col(f"_q{i}") for i in range(d)]).alias("m2"),
-    )
-
-
-def merge_array_moments(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge two compact moment tables; each batch keeps its full weight."""
-    k = [*keys, "target"]
-    j = a.alias("a").join(b.alias("b"), k, "full")
-    na, nb = F.col("a.n"), F.col("b.n")
-    n = na + nb
-    mean = F.zip_with(F.col("a.mean"), F.col("b.mean"), lambda x, y: x + (y - x) * nb / n)
-    m2 = F.zip_with(
-        F.arrays_zip(F.col("a.mean").alias("x"), F.col("b.mean").alias("y")),
-        F.zip_with(F.col("a.m2"), F.col("b.m2"), lambda p, q: p + q),
-        lambda xy, s: s + (xy["y"] - xy["x"]) * (xy["y"] - xy["x"]) * na * nb / n,
-    )
-    both = na.isNotNull() & nb.isNotNull()
-    return j.select(
-        *k,
-        F.when(both, n).when(na.isNotNull(), na).otherwise(nb).alias("n"),
-        F.when(both, mean).when(na.isNotNull(), F.col("a.mean")).otherwise(F.col("b.mean"))
-        .alias("mean"),
-        F.when(both, m2).when(na.isNotNull(), F.col("a.m2")).otherwise(F.col("b.m2")).alias("m2"),
-    )
-
-
-def array_model(mom: DataFrame, keys: Sequence[str], d: int = len(FEATURES)) -> DataFrame:
-    """One row per group with what scoring needs: per class the log prior and arrays of
-    means and smoothed variances (the same model as :func:`model_from_moments`)."""
-    aggs = []
-    for c in (0, 1):
-        is_c = F.col("target") == c
-        aggs += [
-            F.max(F.when(is_c, F.col("n"))).alias(f"_n{c}"),
-            F.max(F.when(is_c, F.col("mean"))).alias(f"_mean{c}"),
-            F.max(F.when(is_c, F.col("m2"))).alias(f"_q{c}"),
-        ]
-    g = mom.groupBy(*keys).agg(*aggs)
-    zeros = F.array_repeat(F.lit(0.0), d)
-    n0, n1 = F.coalesce(F.col("_n0"), F.lit(0)), F.coalesce(F.col("_n1"), F.lit(0))
-    mu0, mu1 = F.coalesce(F.col("_mean0"), zeros), F.coalesce(F.col("_mean1"), zeros)
-    q0, q1 = F.coalesce(F.col("_q0"), zeros), F.coalesce(F.col("_q1"), zeros)
-    total = n0 + n1
-    # pooled variance of each feature over both classes
-
-    def pooled_var(z):
-        mu = (n0 * z["a"] + n1 * z["b"]) / total
-        return (z["p"] + z["q"] + n0 * (z["a"] - mu) * (z["a"] - mu)
-                + n1 * (z["b"] - mu) * (z["b"] - mu)) / total
-
-    pooled = F.transform(
-        F.arrays_zip(mu0.alias("a"), mu1.alias("b"), q0.alias("p"), q1.alias("q")), pooled_var
-    )
-    g = g.withColumn("_eps", F.array_max(pooled) * SMOOTHING)
-
-    def smoothed(c):
-        return F.transform(
-            F.col(f"_q{c}"), lambda q: F.greatest(q / F.col(f"_n{c}"), F.lit(0.0)) + F.col("_eps")
-        )
-
-    return g.select(
-        *keys,
-        *[x for c in (0, 1) for x in (
-            F.log(F.col(f"_n{c}") / total).alias(f"_lp{c}"),
-            F.col(f"_mean{c}").alias(f"_m{c}"),
-            smoothed(c).alias(f"_v{c}"),
-        )],
-    )
-
-
-def long_moments(mom: DataFrame, keys: Sequence[str], features: Sequence[str] = FEATURES) -> DataFrame:
-    """A compact moment table as one row per (keys, class, feature)."""
-    names = F.array(*[F.lit(f) for f in features])
-    items = F.arrays_zip(names.alias("feature"), F.col("mean").alias("mean"), F.col("m2").alias("m2"))
-    return mom.select(*keys, "target", "n", F.explode(items).alias("_m")).select(
-        *keys, "target", "_m.feature", "n", "_m.mean", "_m.m2"
-    )
-
-
 def score(
     df: DataFrame, model: DataFrame, keys: Sequence[str], features: Sequence[str] = FEATURES
 ) -> DataFrame:
@@ -256,14 +157,7 @@ def score(
     A one-class group gives that class with probability 1 or 0. Rows of groups
     without a model get nulls.
     """
-    return score_with(df, _wide_model(model, keys, features), keys, features)
-
-
-def score_with(
-    df: DataFrame, wide: DataFrame, keys: Sequence[str], features: Sequence[str] = FEATURES
-) -> DataFrame:
-    """:func:`score` with a model already in one-row-per-group form (``_lp``, ``_m``, ``_v``)."""
-    j = df.join(wide, list(keys), "left")
+    j = df.join(_wide_model(model, keys, features), list(keys), "left")
     has0, has1 = F.col("_lp0").isNotNull(), F.col("_lp1").isNotNull()
     j = j.withColumn("_ll0", log_likelihood(0, features)).withColumn(
         "_ll1", log_likelihood(1, features)

@@ -12,7 +12,8 @@ changes are ordered by ``defect_from``; clean rows are the changes with
 ``clean_from <= f`` (a prefix by ``clean_from``) less those that became defects
 by then. Defect draws index the prefix directly; clean draws index the clean
 prefix and are redrawn when they hit a row that is no longer clean, which keeps
-them uniform over the clean rows.
+them uniform over the clean rows. Draws that miss several times are filled from a list
+of the rows that are clean in their fold, made only for the folds concerned.
 """
 
 from __future__ import annotations
@@ -29,8 +30,11 @@ from changerisk.operators.ordering import hash_bucket, running_totals
 
 def index_rows(df: DataFrame, keys: Sequence[str], seed: int, name: str = "idx",
                order: Sequence[Column] | None = None, bucket: Column | None = None) -> DataFrame:
-    """Number rows 0..s-1 within each group, by default in a seeded random order."""
-    h = order_key(seed, F.col("change_id"))
+    """Number rows 0..s-1 within each group, by default in a seeded random order.
+
+    The order of a group is independent of the order of the same rows in another group.
+    """
+    h = order_key(seed, *[F.col(k) for k in keys], F.col("change_id"))
     d = df.withColumn("_h", h)
     order = order or [F.col("_h"), F.col("change_id")]
     bucket = bucket if bucket is not None else hash_bucket(F.col("_h"))
@@ -144,7 +148,7 @@ def fold_index(history: DataFrame, folds: DataFrame, seed: int, extra: Sequence[
     clean = running_totals(
         clean, ["project"], [F.col("clean_from"), F.col("_h"), F.col("change_id")],
         F.col("clean_from").cast("long"), rank="r",
-    ).select("project", (F.col("r") - 1).alias("r"), *cols)
+    ).select("project", (F.col("r") - 1).alias("r"), F.col("clean_from").alias("_from"), *cols)
 
     events = history.select(
         "project", F.col("defect_from").alias("fold"), F.lit(1).alias("_d"), F.lit(0).alias("_c"),
@@ -174,47 +178,45 @@ def fold_index(history: DataFrame, folds: DataFrame, seed: int, extra: Sequence[
     return {"defects": defects, "clean": clean, "counts": materialize(counts)}
 
 
-def draw_fold_rows(index: dict, draws: DataFrame, seed: int, attempts: int = 8,
-                   max_rounds: int = 64) -> DataFrame:
+def draw_fold_rows(index: dict, draws: DataFrame, seed: int, attempts: int = 6) -> DataFrame:
     """Fill fold draws (project, fold, draw, cls) with uniform labelled training rows.
 
-    Defect draws index the defect prefix of the fold. Clean draws try
-    ``attempts`` positions of the clean prefix at a time and keep the first that
-    is still clean in that fold; draws left over try again in a further round.
+    Defect draws index the defect prefix of the fold. Clean draws try positions of the
+    clean prefix until one is still clean in that fold. After ``attempts`` more tries than
+    the first, the few left over take a position in the list of their fold's clean rows.
     Draws for a class with no rows in the fold are dropped.
     """
-    counts = index["counts"]
-    d = draws.join(counts, ["project", "fold"])
-    keyc = [F.col("project"), F.col("fold"), F.col("draw")]
+    key = ["project", "fold", "draw"]
+    by_draw = [F.col(c) for c in key]
+    d = draws.join(index["counts"], ["project", "fold"])
 
-    ones = d.where((F.col("cls") == 1) & (F.col("n1") > 0)).withColumn(
-        "r", index_below(seed, F.col("n1"), *keyc)
-    )
-    got1 = ones.join(index["defects"].drop("defect_from"), ["project", "r"]).drop(
-        "r", "n1", "k0", "n0"
-    ).withColumn("label", F.lit(1))
+    ones = d.where("cls = 1 and n1 > 0").withColumn("r", index_below(seed, F.col("n1"), *by_draw))
+    from_defects = ones.drop("n1", "k0", "n0").join(
+        index["defects"].drop("defect_from"), ["project", "r"]).withColumn("label", F.lit(1))
 
-    zeros = materialize(d.where((F.col("cls") == 0) & (F.col("n0") > 0)).drop("n1", "n0"))
     clean = index["clean"]
-    found = []
-    for rnd in range(max_rounds):
-        tries = zeros.select(
-            "*", F.explode(F.sequence(F.lit(rnd * attempts), F.lit(rnd * attempts + attempts - 1)))
-            .alias("_a")
-        ).withColumn("r", index_below(seed + 1, F.col("k0"), *keyc, F.col("_a")))
-        hit = tries.join(clean, ["project", "r"]).where(
-            F.col("defect_from").isNull() | (F.col("defect_from") > F.col("fold"))
-        )
-        best = hit.groupBy("project", "fold", "draw").agg(F.min("_a").alias("_a"))
-        chosen = materialize(hit.join(best, ["project", "fold", "draw", "_a"]).drop(
-            "_a", "r", "k0", "defect_from"
-        ).withColumn("label", F.lit(0)))
-        found.append(chosen)
-        zeros = materialize(zeros.join(chosen.select("project", "fold", "draw"),
-                                       ["project", "fold", "draw"], "left_anti"))
-        if zeros.limit(1).count() == 0:
-            break
-    out = got1
-    for part in found:
-        out = out.unionByName(part)
-    return out
+    places = clean.select("project", "r", "defect_from")
+    still_clean = F.col("defect_from").isNull() | (F.col("defect_from") > F.col("fold"))
+
+    def tried(rows: DataFrame) -> DataFrame:
+        position = index_below(seed + 1, F.col("k0"), *by_draw, F.col("_try"))
+        return rows.withColumn("r", position).join(places, ["project", "r"]).withColumn("_clean", still_clean)
+
+    zeros = d.where("cls = 0 and n0 > 0").drop("n1")
+    first = tried(zeros.withColumn("_try", F.lit(0)))
+    missed = materialize(first.where("not _clean").select(*zeros.columns))
+    more = tried(missed.withColumn("_try", F.explode(F.sequence(F.lit(1), F.lit(attempts)))))
+    later = more.where("_clean").groupBy(*key, "cls").agg(F.min_by("r", "_try").alias("r"))
+    left = materialize(missed.join(later.select(*key), key, "left_anti"))
+    found = first.where("_clean").select(*key, "cls", "r").unionByName(later)
+    from_clean = found.join(clean.drop("defect_from"), ["project", "r"])
+
+    short = left.select("project", "fold").distinct()
+    listed = clean.join(short.withColumnRenamed("fold", "_fold"), "project").withColumnRenamed("_fold", "fold")
+    listed = listed.where((F.col("_from") <= F.col("fold")) & still_clean)
+    numbered = running_totals(listed, ["project", "fold"], [F.col("r")],
+                              F.floor(F.col("r") / 65536).cast("long"), rank="_place")
+    last = left.withColumn("_place", 1 + index_below(seed + 2, F.col("n0"), *by_draw)).drop("k0", "n0")
+    from_list = last.join(numbered.drop("defect_from"), ["project", "fold", "_place"]).drop("_place")
+    from_clean = from_clean.unionByName(from_list.select(*from_clean.columns)).withColumn("label", F.lit(0))
+    return from_defects.unionByName(from_clean.drop("_from")).drop("r")

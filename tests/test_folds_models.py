@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from changerisk.config import FEATURES, Settings
-from changerisk.operators import gnb, logistic
+from changerisk.operators import boosting, gnb, logistic
 from changerisk.operators import folds as fo
 from changerisk.operators import sampling as sa
 from changerisk.plans import backtests, history
@@ -75,20 +75,85 @@ def test_fold_draws_spread_over_clean_rows(spark):
     assert share.max() < 1 / 40 * 1.5 and share.min() > 1 / 40 * 0.5
 
 
-def test_compact_moments_give_the_same_model(spark, sf001):
-    kept = changes(spark, sf001).where(F.col("la").isNotNull())
-    kept = kept.na.drop(subset=FEATURES)
-    long_model = gnb.fit(kept, ["project"])
-    halves = [gnb.array_moments(kept.where(F.col("change_id") % 2 == k), ["project"]) for k in (0, 1)]
-    merged = gnb.merge_array_moments(halves[0], halves[1], ["project"])
-    via_arrays = gnb.model_from_moments(gnb.long_moments(merged, ["project"]), ["project"])
-    frames_equal(spark_frame(via_arrays.select(*long_model.columns)), spark_frame(long_model),
-                 ["project", "target", "feature"], rel=1e-9)
-    s_long = spark_frame(gnb.score(kept, long_model, ["project"]).select(
-        "change_id", "probability", "likelier"))
-    s_wide = spark_frame(gnb.score_with(kept, gnb.array_model(merged, ["project"]), ["project"])
-                         .select("change_id", "probability", "likelier"))
-    frames_equal(s_wide, s_long, ["change_id"], rel=1e-7, abs_=1e-9)
+def _bayes(train, rows):
+    """Brute-force Gaussian naive Bayes: log-likelihood of classes 0 and 1 for each row."""
+    x = train[FEATURES].to_numpy(float)
+    smoothing = 1e-9 * x.var(axis=0).max()
+    out = []
+    for c in (0, 1):
+        own = x[train.target.to_numpy() == c]
+        v = own.var(axis=0) + smoothing
+        fit = -0.5 * np.log(2 * np.pi * v) - (rows - own.mean(axis=0)) ** 2 / (2 * v)
+        out.append(np.log(len(own) / len(x)) + fit.sum(axis=1))
+    return np.array(out)
+
+
+def test_naive_bayes_matches_brute_force(spark, sf001):
+    kept = changes(spark, sf001).na.drop(subset=FEATURES)
+    rows = kept.select("project", "change_id", "target", *FEATURES).toPandas()
+    scored = gnb.score(kept, gnb.fit(kept, ["project"]), ["project"])
+    got = scored.select("change_id", "probability", "likelier").toPandas().set_index("change_id")
+    checked = 0
+    for _, part in rows.groupby("project"):
+        if part.target.nunique() == 2:
+            clean, defect = _bayes(part, part[FEATURES].to_numpy(float))
+            mine = got.loc[part.change_id]
+            with np.errstate(over="ignore"):
+                np.testing.assert_allclose(mine.probability, 1 / (1 + np.exp(clean - defect)), rtol=1e-6, atol=1e-9)
+            clear = np.abs(clean - defect) > 1e-6
+            assert (mine.likelier.to_numpy() == (defect > clean))[clear].all()
+            checked += len(part)
+    assert checked > 0
+
+
+def test_boosting_rounds_match_plain_numpy():
+    s = Settings(max_sample_size=200, n_updates=3)
+    rng = np.random.default_rng(5)
+    draws = np.tile(np.arange(600), 2)
+    label = np.repeat([0, 1], 600)
+    rows = rng.normal(size=(1200, len(FEATURES))) + label[:, None] * 0.3
+    chance = np.tile(rng.random(600), 2)
+    recent = rng.normal(size=(87, len(FEATURES))) + 0.4
+    n, mean, m2, ma = boosting.boost_rounds(rows, draws, label, chance, recent, s, 3)
+
+    rate, taken = s.th, []
+    for r in range(3):
+        up = 1 + s.l0 * (s.m**rate - s.m**s.th) / (s.m - s.m**s.th) if rate > s.th else 1
+        down = 1 + s.l1 * (s.m ** (s.th - rate) - 1) / (s.m**s.th - 1) if rate < s.th else 1
+        for d in range(200 * r, 200 * r + 200):
+            taken.append(d + 600 * int(chance[d] < down / (up + down)))
+        train = pd.DataFrame(rows[taken], columns=FEATURES).assign(target=label[taken])
+        clean, defect = _bayes(train, recent)
+        rate = (defect > clean).mean()
+    assert ma == pytest.approx(rate)
+    for c in (0, 1):
+        own = rows[taken][label[taken] == c]
+        assert n[c] == len(own)
+        np.testing.assert_allclose(mean[c], own.mean(axis=0))
+        np.testing.assert_allclose(m2[c] / n[c], own.var(axis=0))
+
+
+def test_draws_are_filled_when_one_clean_row_is_left(spark):
+    # 5,000 changes looked clean at first, and all but one have turned out defective
+    rows = [(i, "p", i, 0, None if i == 77 else 0) for i in range(5000)]
+    hist = spark.createDataFrame(rows, "change_id long, project string, seq long, "
+                                       "clean_from int, defect_from int")
+    folds = spark.createDataFrame([("p", 0)], "project string, fold int")
+    draws = sa.draw_classes(folds, ["project", "fold"], 300, 0.0, 1)
+    got = sa.draw_fold_rows(sa.fold_index(hist, folds, 5), draws, 2).toPandas()
+    assert len(got) == 300 and set(got.change_id) == {77}
+
+
+def test_folds_undersample_independently(spark):
+    # two folds share 400 clean changes and keep 100 each: a quarter of a quarter in both
+    rows = [("p", f, i, 0) for f in (1, 2) for i in range(400)]
+    rows += [("p", f, 1000 + i, 1) for f in (1, 2) for i in range(100)]
+    df = spark.createDataFrame(rows, "project string, fold int, change_id long, target int")
+    kept = sa.undersample(df, ["project", "fold"], 3).toPandas()
+    assert kept.groupby(["fold", "target"]).size().tolist() == [100] * 4
+    clean = kept[kept.target == 0]
+    both = set(clean[clean.fold == 1].change_id) & set(clean[clean.fold == 2].change_id)
+    assert 8 <= len(both) <= 42
 
 
 def _newton(x, y):
