@@ -22,7 +22,7 @@ from changerisk.sources.tables import read_table
 WINDOW = 13
 # A document is contaminated if at least one in so many of its words is in a passage.
 ONE_IN = 20
-SHARD_WORDS = 1_000_000
+SHARD_WORDS = 400_000
 # Benchmark text that is searched for at once; a larger benchmark takes several searches.
 BLOCK_BYTES = 32 << 20
 
