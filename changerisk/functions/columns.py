@@ -83,13 +83,16 @@ def fix_time(timestamp="timestamp", target="target", daystofix="daystofix") -> C
 
 def month_start(timestamp="timestamp") -> Column:
     """First instant of the UTC calendar month of an epoch-seconds column."""
-    return F.date_trunc("month", F.timestamp_seconds(col_(timestamp)))
+    return month_of_number(month_number(timestamp))
 
 
 def month_number(timestamp="timestamp") -> Column:
-    """Calendar months since 1970-01 (UTC) of an epoch-seconds column."""
-    ts = F.timestamp_seconds(col_(timestamp))
-    return (F.year(ts) - 1970) * 12 + F.month(ts) - 1
+    """Calendar months since 1970-01 (UTC) of an epoch-seconds column.
+
+    Taken from the UTC day, so the session's time zone doesn't matter.
+    """
+    day = F.date_from_unix_date(F.floor(col_(timestamp) / SECONDS_PER_DAY).cast("int"))
+    return (F.year(day) - 1970) * 12 + F.month(day) - 1
 
 
 def month_of_number(n: str | Column) -> Column:

@@ -187,6 +187,27 @@ def fold_label_counts(history: DataFrame, folds: DataFrame) -> DataFrame:
     )
 
 
+def fold_latency(history: DataFrame, folds: DataFrame, start: int, step: int) -> DataFrame:
+    """Per (project, fold): training changes without a label yet, and the defects among them.
+
+    Running sums over folds of the changes that enter training and that get a label.
+    """
+    entered = F.when(F.col("seq") < start, 0).otherwise(F.floor((F.col("seq") - start) / step) + 1)
+    moves = history.select("project", F.explode(F.array(
+        F.struct(entered.cast("int").alias("fold"), F.lit(1).alias("_open"), F.col("target").alias("_defects")),
+        F.struct(F.least("clean_from", "defect_from").alias("fold"), F.lit(-1).alias("_open"),
+                 (-F.col("target")).alias("_defects")),
+    )).alias("_m")).select("project", "_m.*")
+    per_fold = moves.groupBy("project", "fold").agg(F.sum("_open").alias("_open"), F.sum("_defects").alias("_defects"))
+    table = folds.join(per_fold, ["project", "fold"], "left").na.fill(0, ["_open", "_defects"])
+    return running_totals(
+        table, ["project"], [F.col("fold")], F.floor(F.col("fold") / 4096).cast("long"),
+        sums={"unlabelled": F.col("_open"), "unlabelled_defects": F.col("_defects")},
+    ).select("project", F.col("fold").cast("int").alias("fold"), "clock", F.col("cut").cast("long").alias("train_rows"),
+             F.col("unlabelled").cast("long").alias("unlabelled"),
+             F.col("unlabelled_defects").cast("long").alias("unlabelled_defects"))
+
+
 def recent_tail(seqd: DataFrame, folds: DataFrame, start: int, step: int, size: int) -> DataFrame:
     """The last ``size`` training changes of every fold: ``cut - size <= seq < cut``."""
     per_project = folds.select("project", "folds").distinct()

@@ -169,19 +169,57 @@ def monthly_logistic_backtest(spark: SparkSession, tables_dir: str, s: Settings
     return out
 
 
+def _fold_coverage(table: DataFrame, kept: DataFrame) -> DataFrame:
+    """Per monthly fold, its usable changes and whether they allow an evaluation.
+
+    ``kept`` holds the fold rows without a null feature. ``status`` is ``ok`` for a fold
+    with both classes to train on and something to test.
+    """
+    train, test = F.col("role") == "train", F.col("role") == "test"
+    counts = kept.groupBy(*FOLD_KEYS).agg(
+        F.count_if(train & (F.col("target") == 0)).alias("train_clean"),
+        F.count_if(train & (F.col("target") == 1)).alias("train_defects"),
+        F.count_if(test).alias("test_rows"))
+    names = ["train_clean", "train_defects", "test_rows"]
+    status = (F.when(F.col("train_clean") + F.col("train_defects") == 0, "empty_train")
+              .when(F.col("test_rows") == 0, "empty_test")
+              .when((F.col("train_clean") == 0) | (F.col("train_defects") == 0), "one_class")
+              .otherwise("ok"))
+    folds = table.select(*FOLD_KEYS).join(counts, FOLD_KEYS, "left").na.fill(0, names)
+    return folds.withColumn("status", status)
+
+
+def _effort_inputs(spark: SparkSession, tables_dir: str, s: Settings):
+    """Fold coverage, all fold rows, and the balanced training rows of the effort back-test."""
+    table, rows = _monthly_inputs(spark, tables_dir)
+    kept = rows.where(~has_null_feature())
+    train = sa.undersample(kept.where(F.col("role") == "train"), FOLD_KEYS, s.seed)
+    return materialize(_fold_coverage(table, kept)), rows, train
+
+
 def effort_backtest(spark: SparkSession, tables_dir: str, s: Settings = DEFAULTS) -> DataFrame:
     """Per monthly fold: undersample the training months, fit logistic regression, rank the
     test changes by predicted risk and effort, and review 20% of the effort."""
-    table, rows = _monthly_inputs(spark, tables_dir)
-    train = sa.undersample(rows.where(F.col("role") == "train"), FOLD_KEYS, s.seed)
-    out, _, _ = _monthly_evaluation(table, rows, train, s)
+    out, _, _ = _monthly_evaluation(*_effort_inputs(spark, tables_dir, s), s)
     return out
 
 
 def effort_backtest_medians(spark: SparkSession, tables_dir: str, s: Settings = DEFAULTS) -> DataFrame:
     """Per project, medians over its usable monthly folds of the effort back-test metrics,
     and the median of all first-hit ranks pooled."""
-    table, rows = _monthly_inputs(spark, tables_dir)
-    train = sa.undersample(rows.where(F.col("role") == "train"), FOLD_KEYS, s.seed)
-    out, marked, _ = _monthly_evaluation(table, rows, train, s)
+    out, marked, _ = _monthly_evaluation(*_effort_inputs(spark, tables_dir, s), s)
     return _fold_medians(out.where(F.col("status") == "ok"), marked)
+
+
+def effort_backtest_fold_status(spark: SparkSession, tables_dir: str, s: Settings = DEFAULTS) -> DataFrame:
+    """Per monthly fold, whether the effort back-test could evaluate it and, if not, why."""
+    coverage, rows, train = _effort_inputs(spark, tables_dir, s)
+    evaluated = F.col("status") == "ok"
+    ok = coverage.where(evaluated).select(*FOLD_KEYS)
+    model = logistic.fit(train.join(ok, FOLD_KEYS), FOLD_KEYS)
+    test = rows.where(F.col("role") == "test").join(ok, FOLD_KEYS)
+    flagged = logistic.classify(test, model, FOLD_KEYS).groupBy(*FOLD_KEYS).agg(
+        F.count_if(F.col("prediction") == 1).alias("flagged"))
+    return coverage.join(flagged, FOLD_KEYS, "left").select(
+        *FOLD_KEYS, "train_clean", "train_defects", "test_rows", evaluated.alias("evaluated"), "flagged",
+        F.when(F.col("flagged") == 0, "none_flagged").otherwise(F.col("status")).alias("status"))

@@ -69,6 +69,13 @@ def fold_label_counts(spark: SparkSession, tables_dir: str, s: Settings = DEFAUL
     return fo.fold_label_counts(hist, folds)
 
 
+def online_fold_latency(spark: SparkSession, tables_dir: str, s: Settings = DEFAULTS) -> DataFrame:
+    """Per expanding fold: training changes still unlabelled at its clock, and how many of
+    them turn out defective."""
+    hist, folds = fo.label_history(changes(spark, tables_dir), s.start, s.step, s.waiting_seconds)
+    return fo.fold_latency(hist, folds, s.start, s.step)
+
+
 def recent_tail(spark: SparkSession, tables_dir: str, s: Settings = DEFAULTS) -> DataFrame:
     """Per expanding fold, its last 87 training changes, labelled or not."""
     seqd = fo.sequenced(changes(spark, tables_dir))
@@ -174,15 +181,15 @@ def project_catalog(spark: SparkSession, tables_dir: str, s: Settings = DEFAULTS
 
 def fix_delay_profile(spark: SparkSession, tables_dir: str, s: Settings = DEFAULTS) -> DataFrame:
     """Per project: defects, how many get fixed, how many after the waiting time, fix delays."""
-    d = changes(spark, tables_dir).where(F.col("target") == 1)
-    fixed = F.col("daystofix").isNotNull()
-    return d.groupBy("project").agg(
-        F.count(F.lit(1)).alias("defects"),
-        F.count_if(fixed).alias("with_fix"),
-        F.count_if(F.col("daystofix") * 86400 > s.waiting_seconds).alias("late_fix"),
-        (F.count(F.lit(1)) - F.count_if(fixed)).alias("never_fixed"),
-        F.avg("daystofix").alias("mean_days"),
-        F.median("daystofix").alias("median_days"),
+    defect = F.col("target") == 1
+    days = F.when(defect, F.col("daystofix"))
+    return changes(spark, tables_dir).groupBy("project").agg(
+        F.count_if(defect).alias("defects"),
+        F.count(days).alias("with_fix"),
+        F.count_if(days * 86400 > s.waiting_seconds).alias("late_fix"),
+        (F.count_if(defect) - F.count(days)).alias("never_fixed"),
+        F.avg(days).alias("mean_days"),
+        F.median(days).alias("median_days"),
     )
 
 
@@ -286,6 +293,20 @@ FROM pairs p JOIN tests t ON p.project = t.project AND p.fold = t.fold
 GROUP BY p.project, p.fold
 """
 
+def online_fold_latency_sql(start: int = DEFAULTS.start, step: int = DEFAULTS.step,
+                            wait: int = DEFAULTS.waiting_seconds) -> str:
+    """DuckDB: unlabelled training changes per fold by enumerating fold and change pairs."""
+    return _seq_sql(start, step) + f""", pairs AS (
+  SELECT fc.project, fc.fold, fc.cut, fc.clock, s.target,
+         coalesce(s.timestamp_fix <= fc.clock, false) OR s.timestamp <= fc.clock - {wait} AS known
+  FROM fc JOIN s ON s.project = fc.project AND s.seq < fc.cut
+)
+SELECT project, CAST(fold AS INT) AS fold, any_value(clock) AS clock, any_value(cut) AS train_rows,
+       count(*) FILTER (WHERE NOT known) AS unlabelled,
+       count(*) FILTER (WHERE NOT known AND target = 1) AS unlabelled_defects
+FROM pairs GROUP BY project, fold
+"""
+
 # DuckDB: monthly groups with empty months kept.
 MONTHLY_GROUPS_SQL = CURRENT_CHANGES_SQL + """, m AS (
   SELECT project, (year(make_timestamp(timestamp * 1000000)) - 1970) * 12
@@ -323,9 +344,9 @@ GROUP BY c.project
 
 # DuckDB: per project fix delay profile.
 FIX_DELAY_PROFILE_SQL = CURRENT_CHANGES_SQL + """
-SELECT project, count(*) AS defects, count(daystofix) AS with_fix,
-       count(*) FILTER (WHERE daystofix * 86400 > 11836800) AS late_fix,
-       count(*) - count(daystofix) AS never_fixed,
-       avg(daystofix) AS mean_days, median(daystofix) AS median_days
-FROM changes WHERE target = 1 GROUP BY project
+SELECT project, count(*) FILTER (WHERE target = 1) AS defects, count(days) AS with_fix,
+       count(*) FILTER (WHERE days * 86400 > 11836800) AS late_fix,
+       count(*) FILTER (WHERE target = 1) - count(days) AS never_fixed,
+       avg(days) AS mean_days, median(days) AS median_days
+FROM (SELECT *, CASE WHEN target = 1 THEN daystofix END AS days FROM changes) GROUP BY project
 """

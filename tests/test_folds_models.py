@@ -21,6 +21,7 @@ SMALL = Settings(start=300, step=97, n_updates=3, max_sample_size=300)
     ("expanding_folds", history.expanding_folds_sql, ["project", "fold"]),
     ("label_history", history.label_history_sql, ["change_id"]),
     ("fold_label_counts", history.fold_label_counts_sql, ["project", "fold"]),
+    ("online_fold_latency", history.online_fold_latency_sql, ["project", "fold"]),
 ])
 def test_small_folds_match_sql(spark, sf01, job, sql, key):
     got = spark_frame(getattr(history, job)(spark, sf01, SMALL))
@@ -191,6 +192,48 @@ def test_logistic_matches_newton(spark):
         np.testing.assert_allclose([*r.coefficients, r.intercept], want, rtol=1e-6, atol=1e-9)
 
 
+def test_large_and_one_class_groups(spark, monkeypatch):
+    # the same groups through the distributed rounds; a one-class group has no finite optimum
+    rng = np.random.default_rng(6)
+    rows = [(g, float(x), int(x + rng.normal() > 0)) for g in ("a", "b") for x in rng.normal(size=200)]
+    rows += [("c", 1.0, 1), ("c", 2.0, 1)]
+    df = spark.createDataFrame(rows, "g string, f0 double, target int")
+    in_task = {r.g: r for r in logistic.fit(df, ["g"], features=["f0"]).collect()}
+    monkeypatch.setattr(logistic, "ROWS_IN_TASK", 10)
+    in_rounds = {r.g: r for r in logistic.fit(df, ["g"], features=["f0"]).collect()}
+    for g in ("a", "b"):
+        assert in_task[g].converged and in_rounds[g].converged
+        assert in_rounds[g].intercept == pytest.approx(in_task[g].intercept, rel=1e-6)
+        assert in_rounds[g].coefficients == pytest.approx(in_task[g].coefficients, rel=1e-6)
+    assert in_task["c"].intercept == float("inf") and not in_task["c"].converged
+
+
+def test_fold_status_explains_every_fold(spark, sf01):
+    got = spark_frame(backtests.effort_backtest_fold_status(spark, sf01))
+    folds = spark_frame(history.monthly_folds(spark, sf01))
+    assert set(zip(got.project, got.fold)) == set(zip(folds.project, folds.fold))
+    rows = spark_frame(history.monthly_fold_rows(spark, sf01).join(
+        changes(spark, sf01).na.drop(subset=FEATURES).select("change_id"), "change_id"))
+    train = rows[rows.role == "train"].groupby(["project", "fold"]).target.agg(["size", "sum"])
+    for r in got.itertuples():
+        n, defects = train.loc[(r.project, r.fold)] if (r.project, r.fold) in train.index else (0, 0)
+        assert (r.train_clean, r.train_defects) == (n - defects, defects)
+        assert r.evaluated == (0 < defects < n and r.test_rows > 0) == (r.status in ("ok", "none_flagged"))
+
+
+def test_months_ignore_the_session_time_zone(spark):
+    from changerisk.functions.columns import month_number, month_start
+
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        # 1970-01-01 00:00, 1969-12-31 23:59:59 and 2020-03-01 00:00, all UTC
+        df = spark.createDataFrame([(0,), (-1,), (1583020800,)], "timestamp long")
+        got = df.select(month_number(), month_start().cast("long")).collect()
+        assert [tuple(r) for r in got] == [(0, 0), (-1, -2678400), (602, 1583020800)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def test_online_backtest_small_folds(spark, sf01):
     rows = backtests.online_backtest(spark, sf01, SMALL).toPandas()
     folds = spark_frame(history.expanding_folds(spark, sf01, SMALL))
