@@ -66,14 +66,15 @@ def label_batch(spark: SparkSession, batch: DataFrame, batch_id: int, work: str,
     ch = part("changes")
     if ch is None:
         return
-    ch = ch.select("change_id", "project", F.col("latest.timestamp").alias("timestamp"))
+    ch = ch.select("change_id", "project", F.col("latest.timestamp").alias("timestamp"),
+                   F.col("latest.ingested_at").alias("delivered_at"))
     fx = part("fixes")
     fx = (fx.groupBy("change_id").agg(F.min("fixed_at").alias("fixed_at")) if fx is not None
           else ch.select("change_id", F.lit(None).cast("long").alias("fixed_at")).limit(0))
     ck = part("clocks")
     labelled = ch.join(fx, "change_id", "left").join(ck, "project").withColumn(
         "label", observed_label(F.col("clock"), waiting_seconds, "timestamp", "fixed_at")
-    ).select(*LABEL_COLUMNS).withColumn(BUCKET, key_bucket(["project"], 64))
+    ).select(*LABEL_COLUMNS, "delivered_at").withColumn(BUCKET, key_bucket(["project"], 64))
     labelled = materialize(labelled)
 
     labels_path = f"{work}/labels"
@@ -96,6 +97,13 @@ def run_stream_labels(spark: SparkSession, events: DataFrame, work: str,
     run_available(events, handler, f"{work}/checkpoint")
 
 
+def current_labels(spark: SparkSession, work: str) -> DataFrame:
+    """One row per change: a change delivered again under another project belongs to that one."""
+    latest = F.max(F.struct("delivered_at", *[c for c in LABEL_COLUMNS if c != "change_id"])).alias("_row")
+    rows = spark.read.parquet(f"{work}/labels").groupBy("change_id").agg(latest)
+    return rows.select("change_id", "_row.*").select(*LABEL_COLUMNS)
+
+
 def stream_labels(spark: SparkSession, tables_dir: str, work: str | None = None,
                   max_files: int | None = None) -> DataFrame:
     """Each change's observed label, kept as commits and fix events stream in."""
@@ -105,4 +113,4 @@ def stream_labels(spark: SparkSession, tables_dir: str, work: str | None = None,
         stream_table(spark, tables_dir, "fix_events", max_files),
     )
     run_stream_labels(spark, events, work)
-    return spark.read.parquet(f"{work}/labels").select(*LABEL_COLUMNS)
+    return current_labels(spark, work)

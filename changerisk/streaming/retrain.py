@@ -6,6 +6,9 @@ trains and scores exactly as the first run did. Per project, the history's
 changes are labelled as of the project's clock with the fixes seen so far and
 the waiting time, a naive Bayes model is fitted on the known labels, and the
 changes delivered in batch N are scored. Then batch N joins the history.
+
+A stored feed is replayed: its deliveries are added to the stream's folder one
+period after the other, and the stream runs after each, as it would have then.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from changerisk.operators import gnb
 from changerisk.operators.labels import observed_label
 from changerisk.sources import change_log as cl
 from changerisk.sources.change_log import has_null_feature
+from changerisk.sources.tables import read_table
 from changerisk.streaming.common import read_before, run_available, stream_table, write_batch_partition
 
 SCORE_COLUMNS = [
@@ -97,13 +101,23 @@ def run_score_retrain(spark: SparkSession, events: DataFrame, work: str,
 
 
 def stream_score_retrain(spark: SparkSession, tables_dir: str, work: str | None = None,
-                         max_files: int | None = None) -> DataFrame:
-    """Scores of every delivered change by the model of the batches before it."""
+                         periods: int = 5, waiting_seconds: int = DEFAULTS.waiting_seconds) -> DataFrame:
+    """Scores of every delivered change by the model of the deliveries before its period.
+
+    The periods hold about equally many commits each. Changes of the first one, and of
+    projects without a labelled history, have no score.
+    """
     work = work or run_dir(spark, "stream-score-retrain")
-    events = _deliveries(
-        stream_table(spark, tables_dir, "commits", max_files),
-        stream_table(spark, tables_dir, "fix_events", max_files),
-    )
-    run_score_retrain(spark, events, work)
+    commits, fixes = read_table(spark, tables_dir, "commits"), read_table(spark, tables_dir, "fix_events")
+    arrival = {"commits": (commits, "ingested_at"), "fix_events": (fixes, "received_at")}
+    shares = [i / periods for i in range(1, periods)]
+    cuts = commits.select(F.percentile_approx("ingested_at", shares, 10000)).first()[0] or []
+    feed = f"{work}/feed"
+    for low, high in zip([None, *cuts], [*cuts, None]):
+        for name, (rows, at) in arrival.items():
+            after = F.lit(True) if low is None else F.col(at) > low
+            until = F.lit(True) if high is None else F.col(at) <= high
+            rows.where(after & until).write.mode("append").parquet(f"{feed}/{name}.parquet")
+        events = _deliveries(stream_table(spark, feed, "commits"), stream_table(spark, feed, "fix_events"))
+        run_score_retrain(spark, events, work, waiting_seconds)
     return spark.read.parquet(f"{work}/scores").select(*SCORE_COLUMNS)
-
