@@ -9,6 +9,7 @@ described by its best match with each of them and by how often it matches.
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -34,29 +35,25 @@ DECAY = 0.7  # weight of each character it spans
 SHARPNESS = 4  # power of the likeness, which mutes chance matches
 _START = "^"
 _LONGEST = 24  # characters of a word that are compared; a longer one is cut into pieces
-_NOT_LETTERS = re.compile(r"[\W_]+")
-_KNOWN_WORDS = 400_000  # kept per task
+_NOT_WORDS = re.compile(r"[^\w\s]+|_+")
+_SHORT_RUN = re.compile(b"\x01{3,}")
+_KNOWN_WORDS = 200_000  # kept per task
+_TEXT_AT_ONCE = 1_000_000  # characters
 
 
 def text_words(text: str | None) -> list[str]:
-    """A text's words in lower case, without punctuation, each with a mark at its start.
+    """A text's words in lower case, without punctuation.
 
     Three or more words of one or two characters in a row are one word, so that an insult
     spelled apart is found. A word of over ``_LONGEST`` characters becomes several.
     """
-    words, run = [], []
-    for word in [*(text or "").lower().split(), None]:
-        word = word and _NOT_LETTERS.sub("", word)
-        if word == "":
-            continue
-        if word is not None and len(word) <= 2:
-            run.append(word)
-            continue
-        words += ["".join(run)] if len(run) > 2 else run
-        run = []
-        if word is not None:
-            words.append(word)
-    return [_START + w[i:i + _LONGEST] for w in words for i in range(0, len(w), _LONGEST)]
+    words = _NOT_WORDS.sub("", (text or "").lower()).split()
+    short = bytes([len(w) <= 2 for w in words])
+    for run in reversed(list(_SHORT_RUN.finditer(short))):
+        words[run.start():run.end()] = ["".join(words[run.start():run.end()])]
+    if max(map(len, words), default=0) > _LONGEST:
+        words = [w[i:i + _LONGEST] for w in words for i in range(0, len(w), _LONGEST)]
+    return words
 
 
 def _codes(words: list[str]) -> np.ndarray:
@@ -97,7 +94,7 @@ def _letters(codes: np.ndarray) -> np.ndarray:
 def likeness(words: list[str], landmarks: list[str]) -> np.ndarray:
     """How much of each landmark every word holds, from 0 to 1.
 
-    A word without two thirds of a landmark's characters holds so few of its subsequences
+    A word without three quarters of a landmark's characters holds so few of its subsequences
     that it counts as unlike.
     """
     out = np.zeros((len(words), len(landmarks)), np.float32)
@@ -109,7 +106,7 @@ def likeness(words: list[str], landmarks: list[str]) -> np.ndarray:
         codes = _codes([words[k] for k in at])
         letters = _letters(codes)
         for j, mark in enumerate(landmarks):
-            near = 3 * np.bitwise_count(letters & marks[j]) >= 2 * np.bitwise_count(marks[j])
+            near = 4 * np.bitwise_count(letters & marks[j]) >= 3 * np.bitwise_count(marks[j])
             if near.any():
                 out[at[near], j] = np.minimum(_kernel(_matches(codes[near], _codes([mark]))) / whole[j], 1)
     return out**SHARPNESS
@@ -159,26 +156,31 @@ class TextFeatures:
         while len(self.rows) < first + len(new):
             self.rows = np.concatenate([self.rows, np.zeros_like(self.rows)])
         if new:
-            self.rows[first:first + len(new)] = likeness(new, self.landmarks)
+            self.rows[first:first + len(new)] = likeness([_START + w for w in new], self.landmarks)
         self.place.update(zip(new, range(first, first + len(new))))
 
     def __call__(self, texts: list[str | None]) -> np.ndarray:
         out = np.zeros((len(texts), 2 * len(self.landmarks)))
-        for i in range(0, len(texts), 128):
-            documents = [text_words(t) for t in texts[i:i + 128]]
-            self.learn({w for d in documents for w in d})
-            for k, words in enumerate(documents, i):
+        # enough text at once that new words are compared in large blocks
+        group = np.cumsum([len(t or "") for t in texts]) // _TEXT_AT_ONCE
+        for _, at in itertools.groupby(range(len(texts)), key=group.__getitem__):
+            documents = {k: text_words(texts[k]) for k in at}
+            self.learn({w for d in documents.values() for w in d})
+            for k, words in documents.items():
                 if words:
-                    best, total = np.zeros(len(self.landmarks)), np.zeros(len(self.landmarks))
-                    for j in range(0, len(words), 1 << 16):
-                        rows = self.rows[[self.place[w] for w in words[j:j + (1 << 16)]]]
-                        best = np.maximum(best, rows.max(axis=0))
-                        total += rows.sum(axis=0)
-                    # a match counts for more than how dense they are: matches in 50 words,
-                    # of which a short text needs more than one to stand out
-                    out[k] = np.concatenate([4 * best, 50 * total / (len(words) + 20)])
+                    out[k] = self._describe(words)
         return out
 
+    def _describe(self, words: list[str]) -> np.ndarray:
+        best, total = np.zeros(len(self.landmarks)), np.zeros(len(self.landmarks))
+        for j in range(0, len(words), 1 << 16):
+            rows = self.rows[list(map(self.place.__getitem__, words[j:j + (1 << 16)]))]
+            best = np.maximum(best, rows.max(axis=0))
+            total += rows.sum(axis=0)
+        # a match counts for more than how dense they are: matches in 50 words, of which a
+        # short text needs more than one to stand out
+        return np.concatenate([4 * best, 50 * total / (len(words) + 20)])
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -200,7 +202,7 @@ def pick_landmarks(texts: list[str], toxic: np.ndarray, most: int = LANDMARKS) -
     """
     holders: dict[str, list[int]] = {}
     for i, text in enumerate(texts):
-        for stem in {w[:k] for w in text_words(text) for k in STEMS if len(w) >= min(STEMS)}:
+        for stem in {_START + w[:k - 1] for w in set(text_words(text)) for k in STEMS if len(w) >= min(STEMS) - 1}:
             holders.setdefault(stem, []).append(i)
     clean = max(int((toxic == 0).sum()), 1)
     often = {s: np.array(h) for s, h in holders.items() if toxic[h].sum() >= 5 and toxic[h].mean() > toxic.mean()}
@@ -241,7 +243,7 @@ def labelled_documents(docs: DataFrame, labels: DataFrame, key: str = "doc_id",
     marks = labels.where("toxic is not null").groupBy(key).agg(F.max("toxic").alias("toxic"))
     chosen = balanced_sample(marks.join(docs.select(key), key), "toxic", key, sample)
     short = docs.where(F.char_length("text") <= LONGEST_EXAMPLE).select(key, "text")
-    return short.join(chosen, key).select("text", "toxic")
+    return short.join(F.broadcast(chosen), key).select("text", "toxic")  # at most twice the sample
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:

@@ -16,7 +16,11 @@ def fold(key: str, folds: int) -> Column:
 def balanced_sample(df: DataFrame, label: str, key: str, per_label: int, seed: int = 7) -> DataFrame:
     """About ``per_label`` rows of every label, chosen by a hash of the key.
 
-    A label with fewer rows keeps them all. Reruns give the same rows.
+    A label with fewer rows keeps them all, and rows without a label are left out. Reruns
+    give the same rows. Labels are classes to learn, so their counts are few.
     """
-    counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))
-    return df.join(counts, label).where(uniform(seed, F.col(key)) * F.col("_n") < per_label).drop("_n")
+    counts = df.where(F.col(label).isNotNull()).groupBy(label).agg(F.count(F.lit(1))).collect()
+    if not counts:
+        return df.limit(0)
+    number = F.create_map(*[F.lit(v) for row in counts for v in row])
+    return df.where(uniform(seed, F.col(key)) * F.try_element_at(number, F.col(label)) < per_label)
