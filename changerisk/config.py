@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from dataclasses import dataclass
-from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
@@ -82,12 +80,11 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the shared folder for one run of one job."""
-    path = f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    parsed = urlparse(path)
-    if parsed.scheme in ("", "file"):
-        os.makedirs(parsed.path, exist_ok=True)
-    return path
+    """A new name under the shared folder for the files of one run of one job.
+
+    Spark's writers make the folder, in the file system that the path belongs to.
+    """
+    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df):

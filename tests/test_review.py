@@ -79,3 +79,26 @@ def test_curve_and_medians_run(spark, sf001):
         assert list(shares["inspected"]) == sorted(shares["inspected"])
     med = review.effort_fold_medians(spark, sf001).toPandas()
     assert set(med["project"]) == set(curve["project"])
+
+
+def test_curve_has_a_row_for_projects_without_effort(small):
+    lacking = small.withColumn("project", F.lit("q")).withColumn("effort", F.lit(None).cast("double"))
+    curve = review.effort_curve(small.unionByName(lacking), [0.2, 3.0]).toPandas().set_index(["project", "limit"])
+    assert len(curve) == 4
+    # total effort 100: within 20 units, the flagged changes of effort 1, 2, 3 and 16 are reviewed
+    assert curve.loc[("p", 0.2)][["budget", "inspected", "precision", "recall"]].tolist() == [20, 4, 0.5, 0.5]
+    assert curve.loc[("q", 0.2)][["budget", "inspected", "recall"]].tolist() == [0, 0, 0]
+    assert curve.loc[("q", 3.0)]["budget"] == 3
+
+
+def test_fold_medians_match_pandas(spark, sf001):
+    months = spark_frame(review.monthly_effort_evaluation(spark, sf001))
+    ranks = spark_frame(review.first_hit_ranks(spark, sf001))
+    got = spark_frame(review.effort_fold_medians(spark, sf001)).set_index("project")
+    for c in ("recall", "precision", "f1", "pci"):
+        name = next(n for n in got.columns if n.endswith(c) or n.startswith(c))
+        want = months.groupby("project")[c].median()
+        assert got[name].astype(float).to_dict() == pytest.approx(want.to_dict())
+    pooled = ranks.groupby("project")["rank"].median()
+    name = next(n for n in got.columns if "rank" in n)
+    assert got[name].dropna().astype(float).to_dict() == pytest.approx(pooled.to_dict())
