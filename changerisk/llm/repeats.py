@@ -10,7 +10,8 @@ the least hash. Equal strings have equal anchors, so the suffixes of one anchor
 sorted by themselves. Only anchors that occur in two documents are sorted at all.
 
 The documents are dealt into batches of a few megabytes, and equal pieces within a batch
-travel once. So a passage that a third of all documents share stays a few rows per batch.
+travel once, packed with others. So a passage that a third of all documents share stays a
+few rows per batch.
 """
 
 from __future__ import annotations
@@ -70,9 +71,15 @@ def anchor_runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 class _Batch:
-    """The documents of one batch, their bytes in a row, with the runs of their windows."""
+    """The documents of one batch, their bytes in a row, with the runs of their windows.
+
+    A shuffle delivers them in any order. They are sorted, so that runs have the same
+    numbers every time.
+    """
 
     def __init__(self, documents: pa.Table):
+        documents = documents.sort_by([("_key", "ascending"), ("_bytes", "ascending")])
+        self.documents = documents
         keys = documents["_key"].combine_chunks()
         self.rank = np.where(np.asarray(keys.is_null()), _NO_KEY, np.asarray(keys.fill_null(0)))
         texts = [t or b"" for t in documents["_bytes"].to_pylist()]
@@ -93,25 +100,44 @@ def _grams(documents: pa.Table) -> pa.Table:
     return pa.table({"_batch": place, "gram": gram[first], "shared": key[first] < key[last]})
 
 
-def _pieces(documents: pa.Table, shared: pa.Table) -> pa.Table:
-    """The text around every shared anchor, for the first document of the batch that has it.
+_BUNDLES = pa.schema([("_batch", pa.int32()), ("part", pa.int32()), ("size", pa.int64()), ("bundle", pa.binary())])
+
+
+def _pack(runs: np.ndarray, keys: np.ndarray, pieces: list[bytes]) -> bytes:
+    sizes = np.array([len(p) for p in pieces], np.uint8)
+    return b"".join([np.int64(len(runs)).tobytes(), runs.astype(np.int64).tobytes(), keys.tobytes(), sizes.tobytes(), *pieces])
+
+
+def _unpack(bundle: bytes) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    n = int(np.frombuffer(bundle, np.int64, 1)[0])
+    runs, keys = np.frombuffer(bundle, np.int64, 2 * n, 8).reshape(2, n)
+    ends = 8 + 17 * n + np.cumsum(np.frombuffer(bundle, np.uint8, n, 8 + 16 * n), dtype=np.int64)
+    starts = np.append(8 + 17 * n, ends[:-1])
+    return runs, keys, [bundle[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
 
-    A later document's equal piece is repeated whole; its row has no piece.
+
+def _pieces(documents: pa.Table, shared: pa.Table, parts: int) -> pa.Table:
+    """The text around every shared anchor, in one compressed bundle for each part.
+
+    All pieces of an anchor go to one part. A piece travels for the first document of the
+    batch that has it; a later one repeats it whole, which an empty piece says.
     """
-    if not documents.num_rows:
-        return _PIECES.empty_table()
-    batch = _Batch(documents)
+    if not documents.num_rows or not shared.num_rows:
+        return _BUNDLES.empty_table()
+    batch, place = _Batch(documents), documents["_batch"][0].as_py()
     runs = np.flatnonzero(np.isin(batch.gram, shared["gram"].to_numpy()))
     runs = runs[np.argsort(batch.key[runs], kind="stable")]
     data, seen, pieces = batch.data.tobytes(), {}, []
     for a, b, key in zip(batch.first[runs].tolist(), batch.last[runs].tolist(), batch.key[runs].tolist()):
         piece = data[a:b + MATCH]
-        pieces.append(piece if seen.setdefault(piece, key) == key else None)
-    place = np.full(len(runs), documents["_batch"][0].as_py(), np.int32)
-    return pa.table([place, runs.astype(np.int32), batch.gram[runs], batch.key[runs], pa.array(pieces, pa.binary())], schema=_PIECES)
-
-
-_PIECES = pa.schema([("_batch", pa.int32()), ("run", pa.int32()), ("gram", pa.int64()), ("key", pa.int64()), ("piece", pa.binary())])
+        pieces.append(piece if seen.setdefault(piece, key) == key else b"")
+    part = batch.gram[runs] % parts
+    order = np.argsort(part, kind="stable")
+    rows = []
+    for at in np.split(order, np.flatnonzero(np.diff(part[order])) + 1) if len(order) else ():
+        bundle = _pack(runs[at], batch.key[runs[at]], [pieces[k] for k in at.tolist()])
+        rows.append((place, int(part[at[0]]), len(bundle), pa.compress(bundle, "zstd", asbytes=True)))
+    return pa.Table.from_pylist([dict(zip(_BUNDLES.names, row)) for row in rows], schema=_BUNDLES)
 
 
 def nearest_smaller(values: np.ndarray, run: np.ndarray) -> np.ndarray:
@@ -175,15 +201,19 @@ def earlier_matches(pieces: list[bytes], keys: np.ndarray) -> np.ndarray:
     return out
 
 
-def _matches(rows: pa.Table) -> pa.Table:
-    """Repeated windows of every run that has any."""
-    piece = rows["piece"].combine_chunks()
-    bits = np.full(rows.num_rows, -1, np.int64)
-    given = np.flatnonzero(np.asarray(piece.is_valid()))
+def _matches(bundles: pa.Table) -> pa.Table:
+    """Repeated windows of every run of a part that has any."""
+    rows = [_unpack(pa.decompress(b, size, "zstd", asbytes=True))
+            for b, size in zip(bundles["bundle"].to_pylist(), bundles["size"].to_pylist())]
+    place = np.repeat(bundles["_batch"].to_numpy(), [len(r[0]) for r in rows])
+    run, key = (np.concatenate([r[i] for r in rows]) for i in (0, 1))
+    pieces = [p for r in rows for p in r[2]]
+    given = np.flatnonzero([len(p) > 0 for p in pieces])
+    bits = np.full(len(run), -1, np.int64)
     if len(given):
-        bits[given] = earlier_matches(piece.drop_null().to_pylist(), rows["key"].to_numpy()[given])
+        bits[given] = earlier_matches([pieces[i] for i in given.tolist()], key[given])
     some = np.flatnonzero(bits)
-    return pa.table({"_batch": rows["_batch"].to_numpy()[some], "run": rows["run"].to_numpy()[some], "windows": bits[some]})
+    return pa.table({"_batch": place[some], "run": run[some].astype(np.int32), "windows": bits[some]})
 
 
 def _cut(documents: pa.Table, matches: pa.Table) -> pa.Table:
@@ -205,7 +235,7 @@ def _cut(documents: pa.Table, matches: pa.Table) -> pa.Table:
         turns = np.flatnonzero(np.diff(gone.astype(np.int8), prepend=0, append=0)).reshape(-1, 2)
         spans.append([{"start": s, "end": e} for s, e in turns.tolist()])
         kept.append(batch.data[a:b][~gone].tobytes() if len(turns) else batch.data[a:b].tobytes())
-    return pa.table([documents["_key"].combine_chunks(), pa.array(kept, pa.binary()), pa.array(spans, _KEPT.field("spans").type)], schema=_KEPT)
+    return pa.table([batch.documents["_key"].combine_chunks(), pa.array(kept, pa.binary()), pa.array(spans, _KEPT.field("spans").type)], schema=_KEPT)
 
 
 _KEPT = pa.schema([("_key", pa.int64()), ("kept", pa.binary()), ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))])
@@ -229,12 +259,10 @@ def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     same = Window.partitionBy("gram")
     elsewhere = F.min("_batch").over(same) < F.max("_batch").over(same)
     shared = grams.withColumn("shared", elsewhere | F.max("shared").over(same)).where("shared").select("_batch", "gram")
-    pieces = by_batch.cogroup(shared.groupBy("_batch")).applyInArrow(
-        _pieces, "_batch int, run int, gram long, key long, piece binary")
-    parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # a row without a piece needs no company and goes anywhere
-    part = F.pmod(F.when(F.col("piece").isNull(), F.hash("_batch", "run")).otherwise(F.hash("gram")), F.lit(parts))
-    matches = pieces.withColumn("_part", part).groupBy("_part").applyInArrow(_matches, "_batch int, run int, windows long")
+    parts = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    bundles = by_batch.cogroup(shared.groupBy("_batch")).applyInArrow(
+        lambda documents, grams: _pieces(documents, grams, parts), "_batch int, part int, size long, bundle binary")
+    matches = bundles.groupBy("part").applyInArrow(_matches, "_batch int, run int, windows long")
     return by_batch.cogroup(matches.groupBy("_batch")).applyInArrow(
         _cut, "_key long, kept binary, spans array<struct<start:long,end:long>>").withColumnRenamed("_key", key)
 
