@@ -11,10 +11,12 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changerisk.config import DEFAULTS, FEATURES, Settings, materialize
+from changerisk.config import DEFAULTS, FEATURES, Settings, materialize, run_dir
 from changerisk.functions.columns import review_effort
 from changerisk.operators import boosting
 from changerisk.operators import folds as fo
@@ -26,6 +28,7 @@ from changerisk.plans.common import changes
 from changerisk.plans.models import fold_models
 from changerisk.plans.review import evaluate_ranked, inspect_ranked
 from changerisk.sources.change_log import has_null_feature
+from changerisk.sources.sinks import load_models, save_models
 
 FOLD_KEYS = ["project", "fold"]
 _SEQ_BLOCK = 4096
@@ -83,16 +86,82 @@ def online_gnb_summary(spark: SparkSession, tables_dir: str, s: Settings = DEFAU
     return _summary(online_gnb_backtest(spark, tables_dir, s))
 
 
-def online_backtest(spark: SparkSession, tables_dir: str, s: Settings = DEFAULTS) -> DataFrame:
-    """Per fold, a boosted resampling naive Bayes model trained on delayed labels scores
-    the fold's test changes; faded recalls follow in time order."""
+def _boosted_inputs(spark: SparkSession, tables_dir: str, s: Settings):
+    """Usable changes, folds and recent tails; the same for every sampling seed."""
     hist, kept, folds = _online_inputs(spark, tables_dir, s)
     seqd = hist.select("project", "seq", "change_id", *FEATURES)
     tail = fo.recent_tail(seqd, folds, s.start, s.step, s.tail_size).where(~has_null_feature())
-    moments, _ = boosting.boosted_fit(kept, folds, materialize(tail), s)
+    return kept, folds, materialize(tail)
+
+
+def _boosted_scores(inputs: tuple, s: Settings) -> tuple[DataFrame, DataFrame]:
+    """Each fold's boosted model and its scores of the fold's test changes."""
+    kept, folds, tail = inputs
+    moments, _ = boosting.boosted_fit(kept, folds, tail, s)
     model = gnb.model_from_moments(moments, FOLD_KEYS)
-    scored = gnb.score(_test_rows(kept), model, FOLD_KEYS)
-    return _with_recalls(materialize(scored), s).select(*BACKTEST_COLUMNS)
+    return model, materialize(gnb.score(_test_rows(kept), model, FOLD_KEYS))
+
+
+def online_backtest(spark: SparkSession, tables_dir: str, s: Settings = DEFAULTS) -> DataFrame:
+    """Per fold, a boosted resampling naive Bayes model trained on delayed labels scores
+    the fold's test changes; faded recalls follow in time order."""
+    _, scored = _boosted_scores(_boosted_inputs(spark, tables_dir, s), s)
+    return _with_recalls(scored, s).select(*BACKTEST_COLUMNS)
+
+
+def online_backtest_seed_spread(spark: SparkSession, tables_dir: str, s: Settings = DEFAULTS,
+                                seeds: int = 5) -> DataFrame:
+    """Per project, the least, median and greatest outcome of the online back-test over
+    sampling seeds, as one seed is only one draw of a random procedure."""
+    inputs = _boosted_inputs(spark, tables_dir, s)
+    runs = None
+    for seed in range(s.seed, s.seed + seeds):
+        _, scored = _boosted_scores(inputs, replace(s, seed=seed))
+        run = materialize(_summary(_with_recalls(scored, s)))
+        runs = run if runs is None else runs.unionByName(run)
+    spread = [
+        f(c).alias(f"{name}_{what}")
+        for c, name in (("mean_recall_gap", "recall_gap"), ("mean_gmean", "gmean"))
+        for what, f in (("min", F.min), ("median", F.median), ("max", F.max))
+    ]
+    return runs.groupBy("project").agg(
+        F.count(F.lit(1)).cast("int").alias("seeds"), F.max("folds").alias("folds"),
+        F.max("scored").alias("scored"), *spread)
+
+
+def _replayed(backtest: str, models: DataFrame, first: DataFrame, again: DataFrame, value: str) -> DataFrame:
+    """Compare two runs' scores of the same test changes, per fold with a model."""
+    key = [*FOLD_KEYS, "change_id"]
+    pairs = first.where(F.col("prediction").isNotNull()).select(*key, "prediction", value).join(
+        again.select(*key, F.col("prediction").alias("_prediction"), F.col(value).alias("_value")), key, "left")
+    compared = pairs.groupBy(*FOLD_KEYS).agg(
+        F.count("_prediction").alias("scored"),
+        F.count_if(~F.col("prediction").eqNullSafe(F.col("_prediction"))).alias("differing"),
+        F.max(F.abs(F.col(value) - F.col("_value"))).alias("max_difference"))
+    return models.select(*FOLD_KEYS).distinct().join(compared, FOLD_KEYS, "left").na.fill(
+        0, ["scored", "differing", "max_difference"]).select(F.lit(backtest).alias("backtest"), "*")
+
+
+def backtest_model_replay(spark: SparkSession, tables_dir: str, s: Settings = DEFAULTS,
+                          path: str | None = None) -> DataFrame:
+    """Save the models of both back-tests, load them again, and compare their scores of every
+    fold's test changes with those of the first run."""
+    folder = path or run_dir(spark, "backtest-models")
+    inputs = _boosted_inputs(spark, tables_dir, s)
+    model, first = _boosted_scores(inputs, s)
+    save_models(model, f"{folder}/online", FOLD_KEYS)
+    saved = load_models(spark, f"{folder}/online")
+    online = _replayed("online", saved, first, gnb.score(_test_rows(inputs[0]), saved, FOLD_KEYS), "probability")
+
+    coverage, rows, train = _effort_inputs(spark, tables_dir, s)
+    ok = coverage.where(F.col("status") == "ok").select(*FOLD_KEYS)
+    fitted = materialize(logistic.fit(train.join(ok, FOLD_KEYS), FOLD_KEYS))
+    test = rows.where((F.col("role") == "test") & ~has_null_feature()).join(ok, FOLD_KEYS)
+    save_models(fitted, f"{folder}/effort", FOLD_KEYS)
+    saved = load_models(spark, f"{folder}/effort")
+    effort = _replayed("effort", saved, logistic.classify(test, fitted, FOLD_KEYS),
+                       logistic.classify(test, saved, FOLD_KEYS), "margin")
+    return online.unionByName(effort)
 
 
 def online_backtest_summary(spark: SparkSession, tables_dir: str, s: Settings = DEFAULTS) -> DataFrame:
@@ -103,10 +172,7 @@ def online_backtest_summary(spark: SparkSession, tables_dir: str, s: Settings =
 def boosted_fit(spark: SparkSession, tables_dir: str, s: Settings = DEFAULTS) -> DataFrame:
     """Per expanding fold, the boosted model after all rounds, with its final recent
     predicted rate and class boosts."""
-    hist, kept, folds = _online_inputs(spark, tables_dir, s)
-    seqd = hist.select("project", "seq", "change_id", *FEATURES)
-    tail = fo.recent_tail(seqd, folds, s.start, s.step, s.tail_size).where(~has_null_feature())
-    moments, rates = boosting.boosted_fit(kept, folds, materialize(tail), s)
+    moments, rates = boosting.boosted_fit(*_boosted_inputs(spark, tables_dir, s), s)
     model = gnb.model_from_moments(moments, FOLD_KEYS)
     return model.join(rates, FOLD_KEYS)
 

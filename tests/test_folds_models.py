@@ -247,3 +247,21 @@ def test_online_backtest_small_folds(spark, sf01):
     assert np.allclose(scored.gmean, np.sqrt(scored.r0 * scored.r1))
     again = backtests.online_backtest(spark, sf01, SMALL).toPandas()
     frames_equal(again, rows, ["change_id"], rel=1e-12)
+
+
+def test_seed_spread_is_ordered(spark, sf001):
+    s = Settings(start=100, step=97, n_updates=2, max_sample_size=100)
+    got = spark_frame(backtests.online_backtest_seed_spread(spark, sf001, s, seeds=3))
+    one = spark_frame(backtests.online_backtest_summary(spark, sf001, s)).set_index("project")
+    assert len(got) == len(one) > 0 and (got.seeds == 3).all()
+    for r in got.itertuples():
+        assert 0 <= r.gmean_min <= r.gmean_median <= r.gmean_max <= 1
+        assert r.recall_gap_min <= one.loc[r.project].mean_recall_gap <= r.recall_gap_max
+        assert r.scored == one.loc[r.project].scored
+
+
+def test_saved_models_score_as_before(spark, sf001):
+    s = Settings(start=100, step=97, n_updates=2, max_sample_size=100)
+    got = spark_frame(backtests.backtest_model_replay(spark, sf001, s))
+    assert set(got.backtest) == {"online", "effort"} and got.scored.sum() > 0
+    assert (got.differing == 0).all() and got.max_difference.max() <= 1e-6
