@@ -41,7 +41,6 @@ ENCODINGS = (
     ("decimal", _DIGITS),
     ("hex", _DIGITS + "abcdef"),
     ("HEX", _DIGITS + "ABCDEF"),
-    ("lower", _LOWER),
     ("base32", _LOWER.upper() + "234567"),
     ("base36", _DIGITS + _LOWER),
     ("BASE36", _DIGITS + _LOWER.upper()),
@@ -72,19 +71,35 @@ def infer_encoding(token: str) -> tuple[str, str]:
     return next((name, letters) for name, letters in ENCODINGS if used <= set(letters))
 
 
+def _uneven(counts: np.ndarray, sizes: np.ndarray) -> float:
+    """Chi-squared p-value of counts that should be in proportion to ``sizes``.
+
+    Wilson and Hilferty's normal approximation; only a too uneven use counts.
+    """
+    dof = len(counts) - 1
+    if not dof:
+        return 1.0
+    expected = counts.sum() * sizes / sizes.sum()
+    chi = float(((counts - expected) ** 2 / expected).sum())
+    z = ((chi / dof) ** (1 / 3) - (1 - 2 / (9 * dof))) / math.sqrt(2 / (9 * dof))
+    return math.erfc(z / math.sqrt(2)) / 2
+
+
 def randomness(token: str, alphabet: str) -> float:
     """A combined p-value for the token being a random string over the alphabet.
 
-    Three times the least p-value of the battery, at most 1 (Bonferroni).
+    The alphabet's use is tested by character and, as that says little about a short
+    token, by kind: capitals, small letters, digits and signs. The least p-value of the
+    battery counts, corrected for the number of tests (Sidak), which keeps the result
+    evenly spread for random tokens.
     """
     n, k = len(token), len(alphabet)
     values = np.array([alphabet.index(c) for c in token], float)
     counts = np.bincount(values.astype(int), minlength=k)
-    chi = float(((counts - n / k) ** 2).sum() * k / n)
-    # chi-squared to a normal deviate by Wilson and Hilferty; only an uneven use counts
-    dof = k - 1
-    z = ((chi / dof) ** (1 / 3) - (1 - 2 / (9 * dof))) / math.sqrt(2 / (9 * dof))
-    even = math.erfc(z / math.sqrt(2)) / 2
+    kinds = np.array([0 if c.isupper() else 1 if c.islower() else 2 if c.isdigit() else 3 for c in alphabet])
+    sizes = np.bincount(kinds)
+    by_kind = np.bincount(kinds, weights=counts)[sizes > 0]
+    even = min(_uneven(counts, np.ones(k)), _uneven(by_kind, sizes[sizes > 0]))
     high = values >= k / 2
     ups = int(high.sum())
     downs = n - ups
@@ -95,7 +110,7 @@ def randomness(token: str, alphabet: str) -> float:
     centred = values - values.mean()
     power = float(centred @ centred)
     serial = _two_sided((float(centred[1:] @ centred[:-1]) / power + 1 / n) * math.sqrt(n)) if power > 0 else 0.0
-    return min(1.0, 3 * min(even, ordered, serial))
+    return 1 - (1 - min(even, ordered, serial)) ** 4
 
 
 def length_class(n: int) -> int:
