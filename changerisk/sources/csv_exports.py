@@ -53,8 +53,8 @@ def project_of(file_name: Column) -> Column:
 
 
 def _field(name: str) -> Column:
-    idx = F.array_position(F.col("_names"), F.lit(name)).cast("int")
-    return F.when(idx > 0, F.element_at(F.col("_fields"), F.greatest(idx, F.lit(1))))
+    """The field under a header name; null if the file or a short line lacks it."""
+    return F.get("_fields", F.array_position(F.col("_names"), F.lit(name)).cast("int") - 1)
 
 
 def _finite(c: Column) -> Column:
@@ -79,9 +79,14 @@ def parse_change_csv(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]
     )
     blank = F.trim(F.col("line")) == ""
     data = lines.where((F.col("line_no") > 1) & ~blank).join(headers, "file_name", "left")
-    data = data.withColumn("_fields", F.transform(F.split("line", ","), lambda x: F.trim(x)))
-
-    vals = {c: _field(c) for c in REQUIRED + OPTIONAL}
+    # Generators keep the split fields and the values found by name as columns of their own.
+    # The filters below would otherwise copy the splitting into every use.
+    fields = F.transform(F.split("line", ","), lambda x: F.trim(x))
+    data = data.select("*", F.explode(F.array(fields)).alias("_fields"))
+    named = F.struct(*[_field(c).alias(f"_text_{c}") for c in REQUIRED + OPTIONAL])
+    data = data.select("*", F.inline(F.array(named)))
+
+    vals = {c: F.col(f"_text_{c}") for c in REQUIRED + OPTIONAL}
     checks = [
         ("no_header", F.col("_names").isNull()),
         ("field_count", F.size("_fields") != F.size("_names")),
