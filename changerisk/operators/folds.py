@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from changerisk.config import materialize
 from changerisk.functions.columns import fix_time, month_number, month_of_number
-from changerisk.operators.ordering import day_bucket, running_totals, with_seq
+from changerisk.operators.ordering import running_totals, with_seq
 
 
 def sequenced(changes: DataFrame) -> DataFrame:

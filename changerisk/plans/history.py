@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changerisk.config import DEFAULTS, FEATURES, NUMERIC_FEATURES, Settings
+from changerisk.config import DEFAULTS, FEATURES, Settings
 from changerisk.functions.columns import clean_boost, defect_boost, fix_time as fix_time_col
 from changerisk.functions.columns import stand_in_prediction
 from changerisk.operators import folds as fo

@@ -8,7 +8,6 @@ in line order, so a late row lands in its place and updates the lines after it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from changerisk.config import DEFAULTS, run_dir
 from changerisk.operators.inspection import mark_walk_inspection, walk_metrics

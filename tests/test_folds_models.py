@@ -4,7 +4,6 @@ project of the small tables yields folds; checked against DuckDB and brute force
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from changerisk.config import FEATURES, Settings
 from changerisk.operators import boosting, gnb, logistic
