@@ -9,7 +9,8 @@ correlation test for the order of its characters.
 Random tokens have evenly spread p-values, ordinary ones pile up near 0. The counts of all
 tokens of one encoding and similar length therefore tell how many of those above a
 threshold are false, and each such class gets the lowest threshold that keeps that share
-small. So short tokens, on which the tests have little power, need stronger evidence.
+small. So short tokens, on which the tests have little power, need stronger evidence. A
+class with few tokens leans on similar lengths and encodings, so a lone secret is found too.
 """
 
 from __future__ import annotations
@@ -51,6 +52,8 @@ ENCODINGS = (
 )
 FALSE_SHARE = 0.05
 BINS = 50
+USUAL_P = 0.02  # mean p-value of ordinary tokens, where few are seen
+NEIGHBOURS = 8.0  # tokens that the similar classes count for at most
 
 
 def base_spans(text: str) -> list[tuple[int, int, int]]:
@@ -140,23 +143,42 @@ def _scan(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"known": known, "tokens": tokens})
 
 
+def _similar(names: list[str], counts: np.ndarray) -> np.ndarray:
+    """For each class the counts of the others, as ``NEIGHBOURS`` tokens at most.
+
+    They halve with every step in length and once more for another encoding.
+    """
+    encodings, lengths = np.array([name.split(":") for name in names]).T
+    steps = np.abs(lengths.astype(int)[:, None] - lengths.astype(int)) + (encodings[:, None] != encodings)
+    others = np.where(steps > 0, 0.5**steps, 0) @ counts
+    return others * np.minimum(1, NEIGHBOURS / np.maximum(others.sum(axis=1, keepdims=True), 1))
+
+
 def thresholds(counts: dict[str, np.ndarray], share: float = FALSE_SHARE) -> dict[str, int]:
     """Per class, the lowest bin of p-values from which tokens count as random.
 
-    ``counts`` holds the tokens per bin. Above one half nearly all are random, and random
-    ones are spread evenly, so twice their number estimates all random tokens. What exceeds
-    the even spread above a threshold is false.
+    ``counts`` holds the tokens per bin, by ``encoding:length class``. Above one half nearly
+    all are random, and random ones are spread evenly, so twice their number estimates all
+    random tokens; one more is taken as seen, since a lone token is as often below one half.
+    False ones above a threshold are counted in two ways, and both must be few: as what
+    exceeds the even spread, which shows in large classes, and as the exponential tail of
+    the ordinary tokens of this and similar classes, which also holds for small ones.
     """
-    out = {}
-    for name, n in counts.items():
-        upper = n[BINS // 2:].sum()
-        for low in range(BINS // 2 + 1):
-            above = n[low:].sum()
-            random = 2 * upper * (BINS - low) / BINS
-            if above and above - random <= share * above:
-                out[name] = low
-                break
-    return out
+    if not counts:
+        return {}
+    table = np.array(list(counts.values()), float)
+    half, low = BINS // 2, np.arange(BINS)
+    random = 2 * (table[:, half:].sum(axis=1, keepdims=True) + 1)
+    ordinary = np.maximum(table - random / BINS, 0)
+    ordinary[:, BINS // 10:] = 0  # further up, random ones are most of what is left by chance
+    pooled = ordinary + _similar(list(counts), ordinary)
+    n = pooled.sum(axis=1, keepdims=True) + 1
+    mean = (pooled @ ((low + 0.5) / BINS)[:, None] + USUAL_P) / n
+    tail = n * np.exp(-low / BINS / mean)
+    above = table[:, ::-1].cumsum(axis=1)[:, ::-1]
+    even = random * (BINS - low) / BINS
+    fine = (above - even <= share * above) & (tail <= share * even)
+    return {name: int(ok.argmax()) for name, ok in zip(counts, fine) if ok.any()}
 
 
 def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
