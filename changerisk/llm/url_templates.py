@@ -1,7 +1,8 @@
 """Block or allow page addresses by rules and, where no rule fits, by path templates.
 
 Each host gets a tree of path templates: a segment that recurs at its depth stays as it
-is, one that varies becomes ``*``. Addresses that a rule decides are the labelled ones. A
+is, one that varies becomes ``*``. Addresses that a rule decides are the labelled ones. The
+segments that the rule names stay as they are, so its labels don't speak for others. A
 template is rejected when the smoothed share of blocked addresses among its labelled ones
 is high; templates of equal shape whose shares don't differ significantly pool their
 labels. Without labelled addresses a template is allowed.
@@ -48,7 +49,8 @@ def path_templates(urls: DataFrame, support: int = 5, share: float = 0.05) -> Da
 
     A segment stays literal if at least ``support`` addresses and a share of ``share`` of
     the host's addresses have it at that depth. So a host keeps at most ``1 / share``
-    literals per depth, whatever its size.
+    literals per depth, whatever its size. So do the segments that a row's rule names, at
+    any count, if there is a column ``rule``.
     """
     segments = urls.select("host", F.posexplode(F.split("path", "/")).alias("depth", "segment"))
     counts = segments.groupBy("host", "depth", "segment").agg(F.count(F.lit(1)).alias("n"))
@@ -64,9 +66,13 @@ def path_templates(urls: DataFrame, support: int = 5, share: float = 0.05) -> Da
     salted = urls.withColumn("_salt", F.pmod(F.hash("path"), F.lit(SALTS)))
     joined = salted.join(copies, ["host", "_salt"], "left").drop("_salt")
 
+    # a rule's path starts at the root, and its last segment may be the start of one
+    parts = F.filter(F.split(F.regexp_extract("rule", "/.*", 0), "/"), lambda part: part != "")
+    named = F.coalesce(F.size(parts), F.lit(0)) if "rule" in urls.columns else F.lit(0)
+
     def generalise(segment, depth):
         name = F.concat_ws("/", depth, segment)
-        literal = (segment == "") | F.coalesce(F.array_contains("_literals", name), F.lit(False))
+        literal = (segment == "") | (depth <= named) | F.coalesce(F.array_contains("_literals", name), F.lit(False))
         return F.when(literal, segment).otherwise("*")
 
     template = F.array_join(F.transform(F.split("path", "/"), generalise), "/")
@@ -108,12 +114,13 @@ def judge_urls(pages: DataFrame, url: str = "url", rules=RULES, reject_at: float
     host, path = url_parts(F.col(url))
     urls = pages.select(*keep, host.alias("host"), path.alias("path"))
     urls = urls.withColumn("_rule", rule_for(F.col("host"), F.col("path"), rules))
+    urls = urls.withColumn("rule", F.col("_rule.rule"))
     urls = urls.withColumn("blocked", (F.col("_rule.verdict") == "block").cast("int"))
     templated = path_templates(urls)
     judged = templated.join(template_purity(templated), ["host", "template"])
     by_template = F.when(F.col("purity") >= reject_at, "block").otherwise("allow")
     return judged.select(
-        *keep, "host", "path", F.col("_rule.rule").alias("rule"), "template", "purity",
+        *keep, "host", "path", "rule", "template", "purity",
         F.coalesce("_rule.verdict", by_template).alias("verdict"),
     )
 
