@@ -5,7 +5,8 @@ is, one that varies becomes ``*``. Addresses that a rule decides are the labelle
 segments that the rule names stay as they are, so its labels don't speak for others. A
 template is rejected when the smoothed share of blocked addresses among its labelled ones
 is high; templates of equal shape whose shares don't differ significantly pool their
-labels. Without labelled addresses a template is allowed.
+labels. A template without labelled addresses takes its evidence from the rules on paths that
+look alike on its host: several must agree to reject it, and without any it is allowed.
 """
 
 from __future__ import annotations
@@ -79,6 +80,12 @@ def path_templates(urls: DataFrame, support: int = 5, share: float = 0.05) -> Da
     return joined.withColumn("template", template).drop("_literals")
 
 
+def path_form(path: Column) -> Column:
+    """A path's depth and kinds of segments: letters as ``a``, digits as ``9``, mixed ones as ``w``."""
+    kinds = F.regexp_replace(F.regexp_replace(path, r"\p{L}+", "a"), r"[0-9]+", "9")
+    return F.regexp_replace(kinds, "(?:a9|9a)[a9]*", "w")
+
+
 def template_purity(
     templated: DataFrame, prior: float = 0.2, weight: float = 2.0, z: float = 1.96
 ) -> DataFrame:
@@ -87,19 +94,31 @@ def template_purity(
     ``blocked`` is 1, 0 or null (not labelled). Templates of one host and shape (equal but
     for their literals) are compared with the others of that shape by a test of two
     proportions, and pool their labels when it finds no difference.
+
+    A template without labels is judged by the labelled paths of its most frequent form. All
+    labels of one rule count as one there (of one template, if there is no column ``rule``),
+    so that a single rule doesn't decide what it doesn't name.
     """
     shape = F.regexp_replace("template", "[^/]+", "*")
-    nodes = templated.groupBy("host", "template").agg(
-        F.count("blocked").alias("m"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("b")
+    origin = F.col("rule" if "rule" in templated.columns else "template")
+    forms = templated.groupBy("host", "template", path_form(F.col("path")).alias("form"), origin.alias("origin")).agg(
+        F.count(F.lit(1)).alias("n"), F.count("blocked").alias("m"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("b"))
+    votes = forms.where("m > 0").groupBy("host", "form", "origin").agg((F.sum("b") / F.sum("m")).alias("vote"))
+    votes = votes.groupBy("host", "form").agg(F.count("vote").alias("votes"), F.sum("vote").alias("against"))
+    nodes = forms.groupBy("host", "template").agg(
+        F.sum("m").alias("m"), F.sum("b").alias("b"), F.max_by("form", F.struct("n", "form")).alias("form")
     ).withColumn("shape", shape)
     shapes = nodes.groupBy("host", "shape").agg(F.sum("m").alias("all_m"), F.sum("b").alias("all_b"))
-    t = nodes.join(shapes, ["host", "shape"])
+    t = nodes.join(shapes, ["host", "shape"]).join(votes, ["host", "form"], "left")
     rest_m, rest_b = F.col("all_m") - F.col("m"), F.col("all_b") - F.col("b")
     pooled = F.try_divide("all_b", "all_m")
     gap = F.abs(F.try_divide("b", "m") - F.try_divide(rest_b, rest_m))
     spread = F.sqrt(pooled * (1 - pooled) * (F.try_divide(F.lit(1), "m") + F.try_divide(F.lit(1), rest_m)))
     alike = F.coalesce(gap <= z * spread, F.lit(False))
     m, b = F.when(alike, F.col("all_m")).otherwise(F.col("m")), F.when(alike, F.col("all_b")).otherwise(F.col("b"))
+    unlabelled = F.col("m") == 0
+    m = F.when(unlabelled, F.coalesce("votes", F.lit(0))).otherwise(m)
+    b = F.when(unlabelled, F.coalesce("against", F.lit(0.0))).otherwise(b)
     return t.select("host", "template", ((b + weight * prior) / (m + weight)).alias("purity"))
 
 
