@@ -26,6 +26,7 @@ from changerisk.sources.tables import read_table
 MATCH = 50
 GRAM = 16
 BATCH_BYTES = 4 << 20
+PART_BYTES = 32 << 20  # text whose shared pieces one task sorts
 _BLOCK = 1 << 20
 _NO_KEY = np.iinfo(np.int64).max  # documents without a key come last
 
@@ -120,7 +121,8 @@ def _pieces(documents: pa.Table, shared: pa.Table, parts: int) -> pa.Table:
     """The text around every shared anchor, in one compressed bundle for each part.
 
     All pieces of an anchor go to one part. A piece travels for the first document of the
-    batch that has it; a later one repeats it whole, which an empty piece says.
+    batch that has it; a later one repeats it whole, which an empty piece says. Nothing is
+    left to compare for those, so they go to a part of the batch's own, not of the anchor.
     """
     if not documents.num_rows or not shared.num_rows:
         return _BUNDLES.empty_table()
@@ -131,7 +133,7 @@ def _pieces(documents: pa.Table, shared: pa.Table, parts: int) -> pa.Table:
     for a, b, key in zip(batch.first[runs].tolist(), batch.last[runs].tolist(), batch.key[runs].tolist()):
         piece = data[a:b + MATCH]
         pieces.append(piece if seen.setdefault(piece, key) == key else b"")
-    part = batch.gram[runs] % parts
+    part = np.where([len(p) > 0 for p in pieces], batch.gram[runs] % parts, place % parts) if len(runs) else runs
     order = np.argsort(part, kind="stable")
     rows = []
     for at in np.split(order, np.flatnonzero(np.diff(part[order])) + 1) if len(order) else ():
@@ -259,7 +261,7 @@ def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     same = Window.partitionBy("gram")
     elsewhere = F.min("_batch").over(same) < F.max("_batch").over(same)
     shared = grams.withColumn("shared", elsewhere | F.max("shared").over(same)).where("shared").select("_batch", "gram")
-    parts = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), 1 + total // PART_BYTES)
     bundles = by_batch.cogroup(shared.groupBy("_batch")).applyInArrow(
         lambda documents, grams: _pieces(documents, grams, parts), "_batch int, part int, size long, bundle binary")
     matches = bundles.groupBy("part").applyInArrow(_matches, "_batch int, run int, windows long")

@@ -3,7 +3,8 @@
 Two strings are alike by the subsequences of characters they share; a subsequence that is
 spread over more characters counts less. So an insult is still recognised with characters
 inserted or doubled, with an ending, or spelled apart. Nystrom landmarks turn the kernel
-into a short vector. Landmarks are beginnings of words that mark toxic texts, and a text is
+into a short vector: likeness to the landmarks times the inverse square root of their own
+kernel matrix. Landmarks are beginnings of words that mark toxic texts, and a text is
 described by its best match with each of them and by how often it matches.
 """
 
@@ -34,7 +35,10 @@ ORDER = 3  # characters of a subsequence
 DECAY = 0.7  # weight of each character it spans
 SHARPNESS = 4  # power of the likeness, which mutes chance matches
 _START = "^"
-_LONGEST = 24  # characters of a word that are compared; a longer one is cut into pieces
+# Characters of a word that are compared at once. The pieces of a longer one overlap by the
+# longest landmark and as many inserted characters, so that none is lost at a cut.
+_LONGEST = 32
+_STEP = _LONGEST - 2 * max(STEMS)
 _NOT_WORDS = re.compile(r"[^\w\s]+|_+")
 _SHORT_RUN = re.compile(b"\x01{3,}")
 _KNOWN_WORDS = 200_000  # kept per task
@@ -45,14 +49,14 @@ def text_words(text: str | None) -> list[str]:
     """A text's words in lower case, without punctuation.
 
     Three or more words of one or two characters in a row are one word, so that an insult
-    spelled apart is found. A word of over ``_LONGEST`` characters becomes several.
+    spelled apart is found. A word of over ``_LONGEST`` characters becomes several that overlap.
     """
     words = _NOT_WORDS.sub("", (text or "").lower()).split()
     short = bytes([len(w) <= 2 for w in words])
     for run in reversed(list(_SHORT_RUN.finditer(short))):
         words[run.start():run.end()] = ["".join(words[run.start():run.end()])]
     if max(map(len, words), default=0) > _LONGEST:
-        words = [w[i:i + _LONGEST] for w in words for i in range(0, len(w), _LONGEST)]
+        words = [w[i:i + _LONGEST] for w in words for i in range(0, max(len(w) - _LONGEST + _STEP, 1), _STEP)]
     return words
 
 
@@ -116,6 +120,15 @@ def _matches(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray((a[:, :, None] == b[:, None, :]).transpose(1, 2, 0))
 
 
+def inverse_root(landmarks: list[str]) -> np.ndarray:
+    """The inverse square root of the landmarks' kernel matrix, which is the Nystrom step."""
+    codes = _codes(landmarks)
+    kernel = np.stack([_kernel(_matches(codes, _codes([mark]))) for mark in landmarks]).astype(float)
+    own = np.sqrt(np.diag(kernel))
+    values, vectors = np.linalg.eigh((kernel / own / own[:, None])**SHARPNESS)
+    return vectors / np.sqrt(np.maximum(values, 1e-3)) @ vectors.T
+
+
 def train_svm(x: np.ndarray, y: np.ndarray, weight: np.ndarray, c: float = 10.0) -> np.ndarray:
     """Weights (bias last) of a linear machine with squared hinge loss, by Newton steps.
 
@@ -144,6 +157,7 @@ class TextFeatures:
 
     def __init__(self, landmarks: list[str]):
         self.landmarks = landmarks
+        self.root = inverse_root(landmarks)
         self.place: dict[str, int] = {}
         self.rows = np.zeros((1024, len(landmarks)), np.float32)
 
@@ -179,7 +193,7 @@ class TextFeatures:
             total += rows.sum(axis=0)
         # a match counts for more than how dense they are: matches in 50 words, of which a
         # short text needs more than one to stand out
-        return np.concatenate([4 * best, 50 * total / (len(words) + 20)])
+        return np.concatenate([4 * best @ self.root, 50 * total / (len(words) + 20) @ self.root])
 
 
 @dataclass(frozen=True)
@@ -241,8 +255,8 @@ def fit_toxicity(texts: list[str], toxic: list[int]) -> ToxicityModel | None:
 def labelled_documents(docs: DataFrame, labels: DataFrame, key: str = "doc_id", sample: int = SAMPLE) -> DataFrame:
     """About ``sample`` documents per label to learn from, of at most ``LONGEST_EXAMPLE`` characters."""
     marks = labels.where("toxic is not null").groupBy(key).agg(F.max("toxic").alias("toxic"))
-    chosen = balanced_sample(marks.join(docs.select(key), key), "toxic", key, sample)
     short = docs.where(F.char_length("text") <= LONGEST_EXAMPLE).select(key, "text")
+    chosen = balanced_sample(marks.join(short.select(key), key), "toxic", key, sample)
     return short.join(F.broadcast(chosen), key).select("text", "toxic")  # at most twice the sample
 
 
