@@ -102,3 +102,22 @@ def test_ranked_order_and_summary_run(spark, sf001):
     assert audit.audit_ranked_order(spark, sf001).count() > 0
     s = audit.prequential_summary(spark, sf001).toPandas()
     assert (s.mean_gmean.between(0, 1)).all()
+
+
+@pytest.mark.parametrize("theta", [0.99, 0.6, 1.0])
+def test_faded_recalls_go_on_from_any_row_and_across_absent_classes(spark, theta):
+    """Blocks and a restart change nothing, also where a class is absent for tens of thousands of rows."""
+    rng = np.random.default_rng(4)
+    target = np.concatenate([rng.integers(0, 2, 700), np.zeros(40_000, int), rng.integers(0, 2, 300)])
+    rows = pd.DataFrame({"g": "a", "seq": range(len(target)), "target": target, "prediction": rng.integers(0, 2, len(target))})
+    want, n, h = [], [0.0, 0.0], [0.0, 0.0]
+    for t, p in zip(rows.target, rows.prediction):
+        n[t], h[t] = 1 + theta * n[t], (t == p) + theta * h[t]
+        want.append([h[c] / (n[c] + 1e-12) for c in (0, 1)])
+    df = spark.createDataFrame(pd.concat([rows, rows.head(50).assign(g="b")]))
+    args = ["g"], [F.col("seq")], F.floor(F.col("seq") / 30_000)
+    whole = faded_recalls(df, *args, theta, state=True)
+    got = whole.where("g = 'a'").orderBy("seq").select("r0", "r1").toPandas().to_numpy()
+    assert np.abs(got - want).max() < 1e-9
+    rest = faded_recalls(df.where("seq > 500"), *args, theta, start=whole.where("seq = 500"))
+    assert np.abs(rest.orderBy("seq").select("r0", "r1").toPandas().to_numpy() - want[501:]).max() < 1e-9
