@@ -114,9 +114,11 @@ def class_recalls(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def file_faded_recalls(df: DataFrame, theta: float = DEFAULTS.fading) -> DataFrame:
+def file_faded_recalls(df: DataFrame, theta: float = DEFAULTS.fading, start: DataFrame | None = None,
+                       state: bool = False) -> DataFrame:
+    """Faded recalls in line order; see :func:`faded_recalls` for ``start`` and ``state``."""
     return faded_recalls(
-        df, KEY, [F.col("line_no")], F.floor(F.col("line_no") / _LINE_BLOCK).cast("long"), theta
+        df, KEY, [F.col("line_no")], F.floor(F.col("line_no") / _LINE_BLOCK).cast("long"), theta, start, state
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from changerisk.config import run_dir
 from changerisk.sources import change_log as cl
 from changerisk.sources.fix_events import FIX_COLUMNS
-from changerisk.streaming.common import BUCKET, run_available, stream_table, upsert_by_key
+from changerisk.streaming.common import read_buckets, run_available, stream_table, upsert_by_key
 
 
 def current_change_updates(deliveries: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def run_change_upsert(spark: SparkSession, deliveries: DataFrame, table: str,
                       checkpoint: str, buckets: int = 64) -> None:
     """Keep ``table`` equal to the current change table of every delivery seen so far."""
     def handler(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(spark, batch, table, ["change_id"], buckets)
+        upsert_by_key(spark, batch, table, ["change_id"], batch_id, buckets)
 
     run_available(current_change_updates(deliveries), handler, checkpoint, "update")
 
@@ -39,7 +39,7 @@ def stream_change_upsert(spark: SparkSession, tables_dir: str, work: str | None
     work = work or run_dir(spark, "stream-change-upsert")
     run_change_upsert(spark, stream_table(spark, tables_dir, "commits", max_files),
                       f"{work}/table", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/table").drop(BUCKET).select(*cl.CURRENT_COLUMNS)
+    return read_buckets(spark, f"{work}/table").select(*cl.CURRENT_COLUMNS)
 
 
 def fix_record_updates(events: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def fix_record_updates(events: DataFrame) -> DataFrame:
 def run_fix_events(spark: SparkSession, events: DataFrame, table: str, checkpoint: str,
                    buckets: int = 64) -> None:
     def handler(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(spark, batch, table, ["change_id"], buckets)
+        upsert_by_key(spark, batch, table, ["change_id"], batch_id, buckets)
 
     run_available(fix_record_updates(events), handler, checkpoint, "update")
 
@@ -73,4 +73,4 @@ def stream_fix_events(spark: SparkSession, tables_dir: str, work: str | None = N
     work = work or run_dir(spark, "stream-fix-events")
     run_fix_events(spark, stream_table(spark, tables_dir, "fix_events", max_files),
                    f"{work}/table", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/table").drop(BUCKET).select(*FIX_COLUMNS)
+    return read_buckets(spark, f"{work}/table").select(*FIX_COLUMNS)

@@ -1,16 +1,16 @@
-"""Stream sources, idempotent sinks and a runner shared by the streaming jobs.
+"""Stream sources, tables in buckets and a runner shared by the streaming jobs.
 
-Every sink here writes what a micro-batch produces in a way that a replay of
-the same batch (after a failure, before its commit was recorded) leaves the
-same result:
+The tables that a stream keeps are cut into buckets by a hash of their keys. A micro-batch
+rewrites the buckets it touches as files of its own (``data/table_version=<batch>``), next to the old
+ones. Last of all it writes the list of which files hold each bucket now
+(``switch/table_version=<batch>``). Readers follow the newest complete list, so they never see half a
+batch. A batch that runs again after a stop starts from the list of the batches before it, and
+so does the same once more. Files that no list names any longer can be deleted at leisure.
 
-- ``upsert_by_key`` replaces whole rows by key inside hash buckets of the key,
-  rewriting only the buckets a micro-batch touches;
-- ``write_batch_partition`` overwrites the micro-batch's own ``batch_id``
-  partition, so batch outputs and append logs never double.
+``write_batch_partition`` overwrites a micro-batch's own ``batch_id`` partition, for logs.
 
-Progress is checkpointed by Structured Streaming in the given checkpoint
-folder; a restarted query resumes after the last committed batch.
+Progress is checkpointed by Structured Streaming in the given checkpoint folder; a restarted
+query resumes after the last committed batch. A table belongs to one checkpoint folder.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from changerisk.config import materialize
 
 BUCKET = "bucket"
+VERSION = "table_version"
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -55,27 +56,65 @@ def key_bucket(keys: Sequence[str], buckets: int):
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
-def upsert_by_key(spark: SparkSession, rows: DataFrame, table: str, keys: Sequence[str],
-                  buckets: int = 64) -> None:
-    """Replace ``rows`` by key in a Parquet table bucketed by a hash of the key.
+def _versions(spark: SparkSession, folder: str) -> list[int]:
+    """Numbers of the complete versions in a folder."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    fs = path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(path(folder)):
+        return []
+    names = [f.getPath().getName() for f in fs.listStatus(path(folder))]
+    return [int(n.partition("=")[2]) for n in names if n.startswith(f"{VERSION}=") and fs.exists(path(f"{folder}/{n}/_SUCCESS"))]
+
+
+def _places(spark: SparkSession, table: str, before: int | None = None) -> dict[int, int]:
+    """Which batch's files hold each bucket, as of the batches before ``before``."""
+    done = [v for v in _versions(spark, f"{table}/switch") if before is None or v < before]
+    if not done:
+        return {}
+    return {r[BUCKET]: r[VERSION] for r in spark.read.parquet(f"{table}/switch/{VERSION}={max(done)}").collect()}  # a row per bucket
+
 
-    Only the buckets that ``rows`` touch are read and rewritten. Writing the same
-    rows twice gives the same table.
+def read_buckets(spark: SparkSession, table: str, before: int | None = None,
+                 buckets: Sequence[int] | None = None) -> DataFrame | None:
+    """The table's rows, with their bucket; None if there are none.
+
+    ``before`` gives the state that earlier batches left, ``buckets`` limits what is read.
     """
+    places = _places(spark, table, before)
+    chosen = places.keys() if buckets is None else places.keys() & set(buckets)
+    paths = [f"{table}/data/{VERSION}={places[b]}/{BUCKET}={b}" for b in sorted(chosen)]
+    return spark.read.option("basePath", f"{table}/data").parquet(*paths).drop(VERSION) if paths else None
+
+
+def write_buckets(spark: SparkSession, rows: DataFrame, table: str, batch_id: int, touched: Sequence[int]) -> None:
+    """Replace the ``touched`` buckets by ``rows``; one without rows is empty from then on."""
+    data = f"{table}/data/{VERSION}={int(batch_id)}"
+    rows.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(data)
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(data).getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path(data))
+    filled = {int(f.getPath().getName().partition("=")[2]) for f in files if f.getPath().getName().startswith(f"{BUCKET}=")}
+    places = {b: v for b, v in _places(spark, table, batch_id).items() if b not in touched}
+    places |= {b: int(batch_id) for b in filled}
+    switch = spark.createDataFrame(sorted(places.items()), f"{BUCKET} int, {VERSION} long")
+    switch.coalesce(1).write.mode("overwrite").parquet(f"{table}/switch/{VERSION}={int(batch_id)}")
+
+
+def _touched(rows: DataFrame) -> list[int]:
+    return sorted(r[0] for r in rows.select(BUCKET).distinct().collect())  # at most one row per bucket
+
+
+def upsert_by_key(spark: SparkSession, rows: DataFrame, table: str, keys: Sequence[str],
+                  batch_id: int, buckets: int = 64) -> None:
+    """Replace ``rows`` by key in a table in buckets; only touched buckets are read and rewritten."""
     keys = list(keys)
-    rows = rows.withColumn(BUCKET, key_bucket(keys, buckets))
-    rows = materialize(rows.dropDuplicates(keys))
-    touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]
+    rows = materialize(rows.withColumn(BUCKET, key_bucket(keys, buckets)).dropDuplicates(keys))
+    touched = _touched(rows)
     if not touched:
         return
-    if path_exists(spark, table):
-        old = spark.read.parquet(table).where(F.col(BUCKET).isin(touched))
-        merged = old.join(rows.select(*keys), keys, "left_anti").unionByName(rows)
-    else:
-        merged = rows
-    merged = materialize(merged)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(table))
+    old = read_buckets(spark, table, batch_id, touched)
+    if old is not None:
+        rows = old.join(rows.select(*keys), keys, "left_anti").unionByName(rows)
+    write_buckets(spark, rows, table, batch_id, touched)
 
 
 def write_batch_partition(df: DataFrame, path: str, batch_id: int,
@@ -113,28 +152,22 @@ def run_available(df: DataFrame, handler: Callable[[DataFrame, int], None], chec
 
 
 def merge_by_key(spark: SparkSession, rows: DataFrame, table: str, keys: Sequence[str],
-                 bucket_cols: Sequence[str], merge: dict, buckets: int = 64) -> list:
+                 merge: dict[str, str], batch_id: int, buckets: int = 64) -> None:
     """Merge ``rows`` into a table whose rows are combined per key by ``merge``.
 
-    ``merge`` maps a column to ``"max"`` or ``"min"`` (structs compare field by
-    field), so merging the same rows again changes nothing. The table is
-    partitioned by a hash bucket of ``bucket_cols``; only touched buckets are
-    rewritten. Returns the touched buckets.
+    ``merge`` maps a column to ``"max"`` or ``"min"`` (structs compare field by field), so
+    batches may come in any order.
     """
     keys = list(keys)
-    rows = materialize(rows.withColumn(BUCKET, key_bucket(bucket_cols, buckets)))
-    touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]
+    rows = materialize(rows.withColumn(BUCKET, key_bucket(keys, buckets)))
+    touched = _touched(rows)
     if not touched:
-        return touched
-    both = rows
-    if path_exists(spark, table):
-        both = spark.read.parquet(table).where(F.col(BUCKET).isin(touched)).unionByName(rows)
+        return
+    old = read_buckets(spark, table, batch_id, touched)
+    both = rows if old is None else old.unionByName(rows)
     fn = {"max": F.max, "min": F.min}
     merged = both.groupBy(*keys, BUCKET).agg(*[fn[how](c).alias(c) for c, how in merge.items()])
-    merged = materialize(merged)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(table))
-    return touched
+    write_buckets(spark, merged, table, batch_id, touched)
 
 
 def recompute_touched(spark: SparkSession, batch: DataFrame, batch_id: int, log: str, out: str,
@@ -144,16 +177,14 @@ def recompute_touched(spark: SparkSession, batch: DataFrame, batch_id: int, log:
 
     The batch's rows go to their own ``batch_id`` partition of ``log`` (bucketed
     by ``group_cols``); the output of each touched bucket is recomputed by
-    ``compute`` from all logged rows of that bucket and overwritten. A group's
-    result therefore always reflects all of its rows, whatever order they came in.
+    ``compute`` from all logged rows of that bucket. A group's result therefore always
+    reflects all of its rows, whatever order they came in.
     """
-    b = batch.withColumn(BUCKET, key_bucket(group_cols, buckets))
+    b = materialize(batch.withColumn(BUCKET, key_bucket(group_cols, buckets)))
     write_batch_partition(b, log, batch_id, extra_partitions=[BUCKET])
-    touched = [r[0] for r in b.select(BUCKET).distinct().collect()]
+    touched = _touched(b)
     if not touched:
         return
-    history = spark.read.parquet(log).where(F.col(BUCKET).isin(touched)).drop("batch_id", BUCKET)
-    result = compute(history).withColumn(BUCKET, key_bucket(group_cols, buckets))
-    result = materialize(result)
-    (result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(out))
+    history = spark.read.parquet(log).where(F.col(BUCKET).isin(touched) & (F.col("batch_id") <= int(batch_id)))
+    result = compute(history.drop("batch_id", BUCKET)).withColumn(BUCKET, key_bucket(group_cols, buckets))
+    write_buckets(spark, result, out, batch_id, touched)

@@ -11,7 +11,6 @@ their months, and no month is dropped for lateness.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from changerisk.config import materialize, run_dir
 from changerisk.functions.columns import month_start
@@ -19,7 +18,7 @@ from changerisk.plans.common import with_stand_in
 from changerisk.plans.review import EVALUATION_COLUMNS, evaluate_ranked
 from changerisk.streaming.changes import current_change_updates
 from changerisk.streaming.common import (
-    BUCKET, key_bucket, path_exists, run_available, stream_table, upsert_by_key,
+    BUCKET, key_bucket, read_buckets, run_available, stream_table, upsert_by_key, write_buckets,
 )
 
 GROUP = ["project", "month"]
@@ -29,48 +28,31 @@ def _group_bucket():
     return key_bucket(GROUP, 64)
 
 
-def effort_batch(spark: SparkSession, updates: DataFrame, work: str) -> None:
-    by_change, by_group, out = f"{work}/by_change", f"{work}/by_group", f"{work}/out"
-    new = materialize(updates.withColumn("month", month_start("timestamp")))
+def effort_batch(spark: SparkSession, updates: DataFrame, batch_id: int, work: str) -> None:
+    by_change, by_group = f"{work}/by_change", f"{work}/by_group"
+    new = materialize(updates.withColumn("month", month_start("timestamp")).withColumn(BUCKET, _group_bucket()))
     keys = new.select("change_id")
-    moved_from = []
-    if path_exists(spark, by_change):
-        old = spark.read.parquet(by_change).join(keys, "change_id", "left_semi")
-        moved_from = [r[0] for r in old.select(_group_bucket().alias("b")).distinct().collect()]
-    upsert_by_key(spark, new, by_change, ["change_id"])
-
-    new_g = new.withColumn(BUCKET, _group_bucket())
-    touched = sorted(set(moved_from) | {r[0] for r in new_g.select(BUCKET).distinct().collect()})
-    if path_exists(spark, by_group):
-        kept = spark.read.parquet(by_group).where(F.col(BUCKET).isin(touched)).join(
-            keys, "change_id", "left_anti"
-        )
-        rows = kept.unionByName(new_g)
-    else:
-        rows = new_g
+    places = new.select(BUCKET)
+    old = read_buckets(spark, by_change, batch_id)
+    if old is not None:  # groups that changes have left
+        places = places.union(old.join(keys, "change_id", "left_semi").select(_group_bucket()))
+    touched = [r[0] for r in places.distinct().collect()]
+    upsert_by_key(spark, new.drop(BUCKET), by_change, ["change_id"], batch_id)
+    if not touched:
+        return
+    rows = new
+    kept = read_buckets(spark, by_group, batch_id, touched)
+    if kept is not None:
+        rows = kept.join(keys, "change_id", "left_anti").unionByName(new)
     rows = materialize(rows)
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(by_group))
-
+    write_buckets(spark, rows, by_group, batch_id, touched)
     metrics = evaluate_ranked(with_stand_in(rows.drop(BUCKET)), GROUP)
-    metrics = materialize(metrics.withColumn(BUCKET, _group_bucket()))
-    # a touched bucket left with no group gets a marker row (null project), so that
-    # overwriting it clears its old groups; readers skip marker rows
-    filled = {r[0] for r in metrics.select(BUCKET).distinct().collect()}
-    empty = [b for b in touched if b not in filled]
-    if empty:
-        markers = spark.createDataFrame([(b,) for b in empty], f"{BUCKET} int")
-        for c in metrics.columns:
-            if c != BUCKET:
-                markers = markers.withColumn(c, F.lit(None).cast(metrics.schema[c].dataType))
-        metrics = metrics.unionByName(markers)
-    (metrics.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(out))
+    write_buckets(spark, metrics.withColumn(BUCKET, _group_bucket()), f"{work}/out", batch_id, touched)
 
 
 def run_stream_effort(spark: SparkSession, deliveries: DataFrame, work: str) -> None:
     def handler(batch: DataFrame, batch_id: int) -> None:
-        effort_batch(spark, batch, work)
+        effort_batch(spark, batch, batch_id, work)
 
     run_available(current_change_updates(deliveries), handler, f"{work}/checkpoint", "update")
 
@@ -80,5 +62,4 @@ def stream_effort_evaluation(spark: SparkSession, tables_dir: str, work: str | N
     """Per project and month, 20%-effort review metrics kept up to date from the feed."""
     work = work or run_dir(spark, "stream-effort")
     run_stream_effort(spark, stream_table(spark, tables_dir, "commits", max_files), work)
-    out = spark.read.parquet(f"{work}/out").where(F.col("project").isNotNull())
-    return out.select(*GROUP, *EVALUATION_COLUMNS)
+    return read_buckets(spark, f"{work}/out").select(*GROUP, *EVALUATION_COLUMNS)

@@ -1,11 +1,12 @@
 """Streaming delayed labels from commit and fix-event streams.
 
-Both feeds are read as one stream. Each micro-batch merges what it brings into
-three small keyed tables (changes, first fixes, project clocks; every merge is a
-max or min, so replays change nothing), then relabels the projects it touched:
-1 once the first fix is at or before the project's clock, 0 once the commit is
-at least the waiting time older than the clock, else unknown. Only commits move
-a clock. Labels that turn from 0 to 1 are written to a corrections log.
+Both feeds are read as one stream. Two tables are kept: per change its latest delivery and
+its first fix, and per project its clock, the latest commit time. A fix belongs to its change,
+whatever project the change is delivered under later, and may come before the change does.
+Every merge is a max or min, so the order of deliveries doesn't matter. A label follows from
+the two tables: 1 once the first fix is at or before the project's clock, 0 once the commit is
+at least the waiting time older than the clock, else unknown. Only commits move a clock. Labels
+that turn from 0 to 1 in a micro-batch are written to a log of corrections.
 """
 
 from __future__ import annotations
@@ -16,8 +17,7 @@ from pyspark.sql import functions as F
 from changerisk.config import DEFAULTS, materialize, run_dir
 from changerisk.operators.labels import observed_label
 from changerisk.streaming.common import (
-    BUCKET, key_bucket, merge_by_key, path_exists, run_available, stream_table,
-    write_batch_partition,
+    BUCKET, merge_by_key, read_buckets, run_available, stream_table, write_batch_partition,
 )
 
 LABEL_COLUMNS = ["change_id", "project", "timestamp", "fixed_at", "clock", "label"]
@@ -39,54 +39,29 @@ def event_stream(commits: DataFrame, fixes: DataFrame) -> DataFrame:
 
 def label_batch(spark: SparkSession, batch: DataFrame, batch_id: int, work: str,
                 waiting_seconds: int) -> None:
-    commits = batch.where(F.col("kind") == "commit")
-    fixes = batch.where(F.col("kind") == "fix")
-    # the latest delivery of a change gives its project and time
-    latest = commits.groupBy("change_id").agg(
-        F.max(F.struct("ingested_at", "project", "timestamp")).alias("latest")
-    ).select("change_id", F.col("latest.project").alias("project"), "latest")
-    touched = merge_by_key(spark, latest, f"{work}/changes", ["change_id", "project"], ["project"],
-                           {"latest": "max"})
-    fix_rows = fixes.groupBy("change_id", "project").agg(F.min("fixed_at").alias("fixed_at"))
-    touched += merge_by_key(spark, fix_rows, f"{work}/fixes", ["change_id", "project"],
-                            ["project"], {"fixed_at": "min"})
-    clocks = commits.groupBy("project").agg(F.max("timestamp").alias("clock"))
-    touched += merge_by_key(spark, clocks, f"{work}/clocks", ["project"], ["project"],
-                            {"clock": "max"})
-    touched = sorted(set(touched))
-    if not touched:
-        return
-
-    def part(name):
-        path = f"{work}/{name}"
-        if not path_exists(spark, path):
-            return None
-        return spark.read.parquet(path).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
-
-    ch = part("changes")
-    if ch is None:
-        return
-    ch = ch.select("change_id", "project", F.col("latest.timestamp").alias("timestamp"),
-                   F.col("latest.ingested_at").alias("delivered_at"))
-    fx = part("fixes")
-    fx = (fx.groupBy("change_id").agg(F.min("fixed_at").alias("fixed_at")) if fx is not None
-          else ch.select("change_id", F.lit(None).cast("long").alias("fixed_at")).limit(0))
-    ck = part("clocks")
-    labelled = ch.join(fx, "change_id", "left").join(ck, "project").withColumn(
-        "label", observed_label(F.col("clock"), waiting_seconds, "timestamp", "fixed_at")
-    ).select(*LABEL_COLUMNS, "delivered_at").withColumn(BUCKET, key_bucket(["project"], 64))
-    labelled = materialize(labelled)
-
-    labels_path = f"{work}/labels"
-    if path_exists(spark, labels_path):
-        old = spark.read.parquet(labels_path).where(F.col(BUCKET).isin(touched))
-        corrections = old.where(F.col("label") == 0).select("change_id").join(
-            labelled.where(F.col("label") == 1).select("change_id", "project", "fixed_at", "clock"),
-            "change_id",
-        )
-        write_batch_partition(materialize(corrections), f"{work}/corrections", batch_id)
-    (labelled.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(labels_path))
+    batch = materialize(batch)
+    latest = F.when(F.col("kind") == "commit", F.struct("ingested_at", "project", "timestamp"))
+    known = batch.groupBy("change_id").agg(F.max(latest).alias("latest"), F.min("fixed_at").alias("fixed_at"))
+    merge_by_key(spark, known, f"{work}/changes", ["change_id"], {"latest": "max", "fixed_at": "min"}, batch_id)
+    clocks = batch.where("kind = 'commit'").groupBy("project").agg(F.max("timestamp").alias("clock"))
+    merge_by_key(spark, clocks, f"{work}/clocks", ["project"], {"clock": "max"}, batch_id)
+
+    before, after = (current_labels(spark, work, waiting_seconds, at) for at in (batch_id, batch_id + 1))
+    if before is not None:
+        turned = after.where("fixed_at is not null and label = 1").join(
+            before.where("label = 0").select("change_id"), "change_id")
+        write_batch_partition(turned.select("change_id", "project", "fixed_at", "clock"), f"{work}/corrections", batch_id)
+
+
+def current_labels(spark: SparkSession, work: str, waiting_seconds: int = DEFAULTS.waiting_seconds,
+                   before: int | None = None) -> DataFrame | None:
+    """One row per change with its label now, or as of the micro-batches before ``before``."""
+    changes, clocks = (read_buckets(spark, f"{work}/{name}", before) for name in ("changes", "clocks"))
+    if changes is None or clocks is None:
+        return None
+    rows = changes.where("latest is not null").select("change_id", "latest.project", "latest.timestamp", "fixed_at")
+    label = observed_label(F.col("clock"), waiting_seconds, "timestamp", "fixed_at")
+    return rows.join(clocks.drop(BUCKET), "project").withColumn("label", label).select(*LABEL_COLUMNS)
 
 
 def run_stream_labels(spark: SparkSession, events: DataFrame, work: str,
@@ -97,13 +72,6 @@ def run_stream_labels(spark: SparkSession, events: DataFrame, work: str,
     run_available(events, handler, f"{work}/checkpoint")
 
 
-def current_labels(spark: SparkSession, work: str) -> DataFrame:
-    """One row per change: a change delivered again under another project belongs to that one."""
-    latest = F.max(F.struct("delivered_at", *[c for c in LABEL_COLUMNS if c != "change_id"])).alias("_row")
-    rows = spark.read.parquet(f"{work}/labels").groupBy("change_id").agg(latest)
-    return rows.select("change_id", "_row.*").select(*LABEL_COLUMNS)
-
-
 def stream_labels(spark: SparkSession, tables_dir: str, work: str | None = None,
                   max_files: int | None = None) -> DataFrame:
     """Each change's observed label, kept as commits and fix events stream in."""

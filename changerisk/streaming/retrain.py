@@ -22,7 +22,9 @@ from changerisk.operators.labels import observed_label
 from changerisk.sources import change_log as cl
 from changerisk.sources.change_log import has_null_feature
 from changerisk.sources.tables import read_table
-from changerisk.streaming.common import read_before, run_available, stream_table, write_batch_partition
+from changerisk.streaming.common import (
+    path_exists, read_before, run_available, stream_table, write_batch_partition,
+)
 
 SCORE_COLUMNS = [
     "change_id", "project", "batch_id", "probability", "prediction", "trained_on",
@@ -113,11 +115,13 @@ def stream_score_retrain(spark: SparkSession, tables_dir: str, work: str | None
     shares = [i / periods for i in range(1, periods)]
     cuts = commits.select(F.percentile_approx("ingested_at", shares, 10000)).first()[0] or []
     feed = f"{work}/feed"
-    for low, high in zip([None, *cuts], [*cuts, None]):
+    for period, (low, high) in enumerate(zip([None, *cuts], [*cuts, None])):
         for name, (rows, at) in arrival.items():
             after = F.lit(True) if low is None else F.col(at) > low
             until = F.lit(True) if high is None else F.col(at) <= high
-            rows.where(after & until).write.mode("append").parquet(f"{feed}/{name}.parquet")
-        events = _deliveries(stream_table(spark, feed, "commits"), stream_table(spark, feed, "fix_events"))
+            path = f"{feed}/{name}.parquet/period={period}"
+            if not path_exists(spark, f"{path}/_SUCCESS"):  # else a run before this one has delivered it
+                rows.where(after & until).write.mode("overwrite").parquet(path)
+        events = _deliveries(*[stream_table(spark, feed, name).drop("period") for name in arrival])
         run_score_retrain(spark, events, work, waiting_seconds)
     return spark.read.parquet(f"{work}/scores").select(*SCORE_COLUMNS)

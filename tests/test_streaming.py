@@ -1,14 +1,18 @@
 """Streaming jobs over several micro-batches give what the batch jobs give at once."""
 
+import datetime
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from changerisk.plans import audit, ingest, review
 from changerisk.streaming import audit as stream_audit
-from changerisk.streaming import changes, effort, labels, retrain
+from changerisk.streaming import changes, common, csv_ingest, effort, labels, retrain
 from compare import frames_equal, spark_frame
 
-TABLES = {"commits": "change_id", "fix_events": "fix_id", "audit_predictions": "line_no"}
+TABLES = {"commits": "change_id", "fix_events": "fix_id", "audit_predictions": "line_no",
+          "change_csv_lines": "line_no"}
 
 
 @pytest.fixture(scope="module")
@@ -32,6 +36,7 @@ def feed(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("stream,batch,key", [
+    (csv_ingest.stream_csv_ingest, ingest.ingest_csv_exports, ["file_name", "line_no"]),
     (changes.stream_change_upsert, ingest.ingest_change_log, ["change_id"]),
     (changes.stream_fix_events, ingest.ingest_fix_events, ["change_id"]),
     (effort.stream_effort_evaluation, review.monthly_effort_evaluation, ["project", "month"]),
@@ -63,8 +68,73 @@ def test_stream_labels_match_brute_force(spark, feed, tmp_path):
     assert {r.change_id: r for r in again.collect()} == got
 
 
+COMMIT = "kind string, change_id long, project string, timestamp long, fixed_at long, ingested_at timestamp"
+
+
+def test_a_fix_stays_with_a_change_that_moves_and_a_stopped_batch_leaves_no_trace(spark, tmp_path, monkeypatch):
+    day, year = 86400, 365 * 86400
+
+    def at(n):
+        return datetime.datetime(2024, 1, n)
+
+    batches = [
+        [("fix", 3, "a", None, 5 * day, at(1)), ("commit", 1, "a", 0, None, at(1)), ("commit", 2, "a", 0, None, at(1))],
+        [("commit", 9, "a", year, None, at(2)), ("fix", 1, "a", None, 2 * day, at(2))],
+        [("commit", 1, "b", 0, None, at(3)), ("commit", 8, "b", year, None, at(3)), ("commit", 3, "b", 0, None, at(3))],
+        [("fix", 2, "a", None, 3 * day, at(4))],
+    ]
+    frames = [spark.createDataFrame(b, COMMIT) for b in batches]
+
+    def final(order, work, stop_in=()):
+        for i, k in enumerate(order):
+            if i in stop_in:  # between writing the files and switching to them
+                with monkeypatch.context() as m:
+                    m.setattr(common, "_places", lambda *a, f=common._places: (_ for _ in ()).throw(OSError("stopped")) if len(a) == 3 and f"{work}/clocks" in a else f(*a))
+                    with pytest.raises(OSError):
+                        labels.label_batch(spark, frames[k], i, work, 137 * day)
+            labels.label_batch(spark, frames[k], i, work, 137 * day)
+        return sorted((r.change_id, r.project, r.fixed_at, r.label) for r in labels.current_labels(spark, work, 137 * day).collect())
+
+    want = [(1, "b", 2 * day, 1), (2, "a", 3 * day, 1), (3, "b", 5 * day, 1), (8, "b", None, None), (9, "a", None, None)]
+    assert final([0, 1, 2, 3], f"{tmp_path}/a") == want
+    corrected = spark.read.parquet(f"{tmp_path}/a/corrections").collect()
+    assert {(r.batch_id, r.change_id) for r in corrected} == {(3, 2)}
+    assert final([3, 2, 1, 0], f"{tmp_path}/b", stop_in=(1, 2)) == want
+
+
+def test_tables_in_buckets_show_whole_batches_only(spark, tmp_path):
+    table = f"{tmp_path}/t"
+
+    def rows(*pairs):
+        return spark.createDataFrame(pairs, "k long, v string")
+
+    def now(before=None):
+        return sorted((r.k, r.v) for r in common.read_buckets(spark, table, before).collect())
+
+    common.upsert_by_key(spark, rows((1, "a"), (2, "a")), table, ["k"], 0, buckets=4)
+    common.upsert_by_key(spark, rows((2, "b"), (3, "b")), table, ["k"], 1, buckets=4)
+    assert now() == [(1, "a"), (2, "b"), (3, "b")] and now(before=1) == [(1, "a"), (2, "a")]
+    common.upsert_by_key(spark, rows((2, "c")), table, ["k"], 1, buckets=4)  # the same batch again
+    assert now() == [(1, "a"), (2, "c")]
+
+
+def test_late_lines_change_only_what_follows_them(spark, tmp_path):
+    rng = np.random.default_rng(0)
+    lines = [(f, i, int(t), int(p)) for f in "ab" for i, (t, p) in enumerate(rng.integers(0, 2, (60, 2)), 1)]
+    frame = spark.createDataFrame(lines, "file_name string, line_no int, target int, prediction int")
+    want = sorted(map(tuple, audit.file_faded_recalls(frame).collect()))
+    parts = [frame.where("line_no % 2 = 0 or line_no > 40"), frame.where("file_name = 'a' and line_no = 31"),
+             frame.where("line_no % 2 = 1 and line_no < 41")]
+    for i, part in enumerate(parts):
+        stream_audit.prequential_batch(spark, part, i, f"{tmp_path}/out")
+    got = common.read_buckets(spark, f"{tmp_path}/out").select(*audit.file_faded_recalls(frame).columns).collect()
+    assert np.allclose([r[2:] for r in sorted(map(tuple, got))], [r[2:] for r in want])
+
+
 def test_scores_come_from_earlier_deliveries_only(spark, feed, tmp_path):
     got = spark_frame(retrain.stream_score_retrain(spark, feed, f"{tmp_path}/all", periods=3))
+    again = spark_frame(retrain.stream_score_retrain(spark, feed, f"{tmp_path}/all", periods=3))
+    frames_equal(again, got, ["change_id", "batch_id"])  # a second run delivers nothing again
     first = got[got.batch_id == 0]
     assert first.probability.isna().all() and got.probability.notna().any()
     # without the last period, the scores of the others stay as they are
