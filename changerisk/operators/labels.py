@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changerisk.functions.columns import fix_time
-from changerisk.operators.ordering import running_totals
 
 
 def observed_label(clock: Column, waiting_seconds: int,
@@ -30,52 +29,3 @@ def label_as_of(changes: DataFrame, waiting_seconds: int) -> DataFrame:
     clocks = changes.groupBy("project").agg(F.max("timestamp").alias("clock"))
     d = changes.withColumn("timestamp_fix", fix_time()).join(clocks, "project")
     return d.withColumn("observed", observed_label(F.col("clock"), waiting_seconds))
-
-
-def add_other_projects(changes: DataFrame, folds: DataFrame, waiting_seconds: int) -> DataFrame:
-    """For each fold, the changes of other projects committed up to its clock, labelled
-    as of that clock; unknown labels are left out.
-
-    All changes are ranked once in global time order. A fold's share is a
-    prefix of that order, found by an ordered walk of clocks and commit times,
-    and is listed by an equi-join on the rank, so the cost follows the output.
-    """
-    d = changes.withColumn("timestamp_fix", fix_time()).withColumn("_all", F.lit(0))
-    ranked = running_totals(
-        d, ["_all"], [F.col("timestamp"), F.col("change_id")],
-        F.floor(F.col("timestamp") / 86400).cast("long"), rank="_grank",
-    ).withColumn("_grank", F.col("_grank") - 1)
-
-    walk = d.select(
-        "_all", F.col("timestamp").cast("double").alias("_v"), F.lit(0).alias("_is_fold"),
-        F.lit(None).cast("string").alias("_fp"), F.lit(None).cast("int").alias("_ff"),
-        F.lit(1).cast("long").alias("_one"),
-    ).unionByName(
-        folds.select(
-            F.lit(0).alias("_all"), F.col("clock").cast("double").alias("_v"),
-            F.lit(1).alias("_is_fold"), F.col("project").alias("_fp"),
-            F.col("fold").alias("_ff"), F.lit(0).cast("long").alias("_one"),
-        )
-    )
-    counted = running_totals(
-        walk, ["_all"], [F.col("_v"), F.col("_is_fold"), F.col("_fp"), F.col("_ff")],
-        F.floor(F.col("_v") / 86400).cast("long"), sums={"_before": F.col("_one")},
-    ).where(F.col("_is_fold") == 1)
-    prefixes = counted.join(
-        folds.select(F.col("project").alias("_fp"), F.col("fold").alias("_ff"), "clock"),
-        ["_fp", "_ff"],
-    ).where(F.col("_before") > 0).select(
-        F.col("_fp").alias("project"), F.col("_ff").alias("fold"), "clock",
-        F.explode(F.sequence(F.lit(0).cast("long"), F.col("_before") - 1)).alias("_grank"),
-    )
-    others = prefixes.join(
-        ranked.select(
-            "_grank", F.col("project").alias("source_project"), "change_id", "timestamp",
-            "timestamp_fix",
-        ),
-        "_grank",
-    ).where(F.col("source_project") != F.col("project"))
-    labelled = others.withColumn("label", observed_label(F.col("clock"), waiting_seconds))
-    return labelled.where(F.col("label").isNotNull()).select(
-        "project", "fold", "change_id", "label", F.lit(False).alias("own")
-    )

@@ -65,9 +65,8 @@ EFFORT_COLUMNS = [
 ]
 
 
-def prediction_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+def audit_files(df: DataFrame) -> DataFrame:
     """Per file: accuracy, class recalls and in-order effort metrics at 99% of churn."""
-    df = predictions(spark, tables_dir)
     recalls = class_recall_counts(df, KEY)
     effort = walk_metrics(mark_walk_inspection(walk_lines(df), _share_budget(DEFAULTS.audit_limit)), KEY)
     return recalls.join(effort, KEY).select(
@@ -75,6 +74,16 @@ def prediction_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def prediction_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The audit of every prediction file in the table."""
+    return audit_files(predictions(spark, tables_dir))
+
+
+def report_files(df: DataFrame) -> DataFrame:
+    """The audit of every file with its mean faded recall gap and g-mean."""
+    return audit_files(df).join(mean_faded_recalls(df).drop("rows"), KEY)
+
+
 AUDIT_LIMITS = (0.1, 0.2, 0.5, 0.99, 1.0)
 
 
@@ -129,19 +138,20 @@ def prequential_recalls(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def prequential_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def mean_faded_recalls(df: DataFrame) -> DataFrame:
     """Per file, mean faded recall gap and mean g-mean over all rows."""
-    return (
-        file_faded_recalls(predictions(spark, tables_dir))
-        .groupBy("file_name")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.avg("recall_gap").alias("mean_recall_gap"),
-            F.avg("gmean").alias("mean_gmean"),
-        )
+    return file_faded_recalls(df).groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg("recall_gap").alias("mean_recall_gap"),
+        F.avg("gmean").alias("mean_gmean"),
     )
 
 
+def prequential_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The mean faded recalls of every prediction file in the table."""
+    return mean_faded_recalls(predictions(spark, tables_dir))
+
+
 _WALK_SQL = """
 WITH p AS (
   SELECT *, coalesce(loc, la + ld) AS cost FROM audit_predictions

@@ -17,12 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changerisk.config import DEFAULTS, FEATURES, Settings, materialize, run_dir
-from changerisk.functions.columns import review_effort
+from changerisk.functions.columns import month_start, review_effort
 from changerisk.operators import boosting
 from changerisk.operators import folds as fo
 from changerisk.operators import gnb, logistic
 from changerisk.operators import sampling as sa
 from changerisk.operators.inspection import ranked_metrics
+from changerisk.operators.pooled import others_moments
 from changerisk.operators.recalls import faded_recalls
 from changerisk.plans.common import changes
 from changerisk.plans.models import fold_models
@@ -86,6 +87,28 @@ def online_gnb_summary(spark: SparkSession, tables_dir: str, s: Settings = DEFAU
     return _summary(online_gnb_backtest(spark, tables_dir, s))
 
 
+COLD_START_COLUMNS = [
+    "change_id", "project", "train_rows", "probability", "prediction", "target", "r0", "r1", "recall_gap", "gmean",
+]
+
+
+def cold_start_backtest(spark: SparkSession, tables_dir: str, s: Settings = DEFAULTS) -> DataFrame:
+    """Back-test projects too small for folds of their own with models of all other projects.
+
+    Each calendar month's changes are scored by one naive Bayes model of what was known of
+    the other projects at the month's first instant.
+    """
+    seqd = materialize(fo.sequenced(changes(spark, tables_dir)))
+    small = seqd.groupBy("project").agg(F.count("*").alias("_n")).where(F.col("_n") <= s.start).select("project")
+    test = seqd.where(~has_null_feature()).join(small, "project").withColumn("clock", F.unix_timestamp(month_start("timestamp")))
+    keys = ["project", "clock"]
+    moments = materialize(others_moments(seqd, test.select(*keys).distinct(), s.waiting_seconds))
+    sizes = moments.where(F.col("feature") == FEATURES[0]).groupBy(*keys).agg(F.sum("n").cast("long").alias("train_rows"))
+    scored = gnb.score(test, gnb.model_from_moments(moments, keys), keys).join(sizes, keys, "left")
+    return _with_recalls(materialize(scored), s).withColumn(
+        "train_rows", F.coalesce("train_rows", F.lit(0).cast("long"))).select(*COLD_START_COLUMNS)
+
+
 def _boosted_inputs(spark: SparkSession, tables_dir: str, s: Settings):
     """Usable changes, folds and recent tails; the same for every sampling seed."""
     hist, kept, folds = _online_inputs(spark, tables_dir, s)

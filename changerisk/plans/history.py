@@ -11,13 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changerisk.config import DEFAULTS, FEATURES, Settings
+from changerisk.config import DEFAULTS, FEATURES, Settings, materialize
 from changerisk.functions.columns import clean_boost, defect_boost, fix_time as fix_time_col
 from changerisk.functions.columns import stand_in_prediction
 from changerisk.operators import folds as fo
+from changerisk.operators import gnb
 from changerisk.operators.labels import label_as_of as label_rows
-from changerisk.operators.labels import add_other_projects
+from changerisk.operators.pooled import others_moments
 from changerisk.plans.common import CURRENT_CHANGES_SQL, changes
+from changerisk.plans.models import fold_gnb_moments
 
 
 def fix_time(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,15 +122,22 @@ def monthly_fold_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cross_project_history(
     spark: SparkSession, tables_dir: str, s: Settings = DEFAULTS
 ) -> DataFrame:
-    """Per expanding fold, the other projects' changes committed up to its clock, labelled
-    as of that clock, added to the fold's own labelled training rows."""
+    """Per expanding fold, the naive Bayes model of its own labelled training rows together with
+    all other projects' changes, labelled as of the fold's clock.
+
+    ``n`` counts the rows of a class and ``own_n`` those of the fold's project among them.
+    """
     current = changes(spark, tables_dir)
-    hist, folds = fo.label_history(current, s.start, s.step, s.waiting_seconds)
-    own = fo.training_rows(hist).select(
-        "project", "fold", "change_id", "label", F.lit(True).alias("own")
-    )
-    others = add_other_projects(current, folds, s.waiting_seconds)
-    return own.unionByName(others)
+    hist, folds = fo.label_history(current, s.start, s.step, s.waiting_seconds, carry=FEATURES)
+    keys = ["project", "fold"]
+    own = fold_gnb_moments(hist, folds)
+    others = others_moments(current, folds.select("project", "clock"), s.waiting_seconds)
+    others = folds.select(*keys, F.col("clock").cast("long").alias("clock")).join(others, ["project", "clock"]).drop("clock")
+    own, others = materialize(own), materialize(others)
+    model = gnb.model_from_moments(gnb.merge_moments(own, others, keys), keys)
+    own_n = own.select(*keys, "target", "feature", F.col("n").alias("own_n"))
+    return model.join(own_n, [*keys, "target", "feature"], "left").select(
+        *keys, *gnb.MODEL_COLUMNS, F.coalesce("own_n", F.lit(0)).cast("long").alias("own_n"))
 
 
 def dataset_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

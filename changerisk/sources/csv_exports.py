@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changerisk.config import NUMERIC_FEATURES
+from changerisk.operators.ordering import running_totals
 
 # Patterns of valid field text.
 _INT = r"^[+-]?[0-9]+$"
@@ -35,16 +36,19 @@ PARSED_COLUMNS = [
 def read_csv_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Read CSV files as ``(file_name, line_no, line)`` rows.
 
-    Line numbers follow the position in the file: row ids grow with the offset
-    within a file, across its splits.
+    A large file is read in splits by many tasks. Lines are counted within their split, and
+    the counts of a file's earlier splits are added, so no task numbers a whole file. In a
+    folder partitioned by ``file_name`` that is the name, else the file's path is.
     """
-    raw = spark.read.text(paths).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.monotonically_increasing_id().alias("_pos"),
+    raw = spark.read.text(paths)
+    name = F.col("file_name").cast("string") if "file_name" in raw.columns else F.col("_metadata.file_path")
+    placed = raw.select(
+        name.alias("file_name"), F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_split"), F.monotonically_increasing_id().alias("_place"),
         F.col("value").alias("line"),
     )
-    w = Window.partitionBy("file_name").orderBy("_pos")
-    return raw.select("file_name", F.row_number().over(w).cast("int").alias("line_no"), "line")
+    numbered = running_totals(placed, ["_path"], [F.col("_place")], F.col("_split"), rank="line_no")
+    return numbered.select("file_name", F.col("line_no").cast("int").alias("line_no"), "line")
 
 
 def project_of(file_name: Column) -> Column:

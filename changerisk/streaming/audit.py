@@ -11,9 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changerisk.config import DEFAULTS, materialize, run_dir
-from changerisk.operators.inspection import mark_walk_inspection, walk_metrics
-from changerisk.operators.recalls import class_recalls
+from changerisk.config import materialize, run_dir
 from changerisk.plans import audit
 from changerisk.streaming.common import (
     BUCKET, key_bucket, read_buckets, recompute_touched, run_available, stream_table, write_buckets,
@@ -47,17 +45,7 @@ def prequential_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out:
 
 def file_audit(rows: DataFrame) -> DataFrame:
     """The prediction audit of whole files (rows deduplicated by line)."""
-    rows = rows.dropDuplicates(["file_name", "line_no"])
-    recalls = class_recalls(rows, KEY)
-    effort = walk_metrics(
-        mark_walk_inspection(
-            audit.walk_lines(rows), audit._share_budget(DEFAULTS.audit_limit)
-        ),
-        KEY,
-    )
-    return recalls.join(effort, KEY).select(
-        "file_name", "rows", "accuracy", "recall_defect", "recall_clean", *audit.EFFORT_COLUMNS
-    )
+    return audit.audit_files(rows.dropDuplicates(["file_name", "line_no"]))
 
 
 def stream_prequential(spark: SparkSession, tables_dir: str, work: str | None = None,
