@@ -23,12 +23,14 @@ MAX_COPIES = 2
 SEED = 11
 
 
-def fill_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """How many items of each size to take so that the sum comes closest below ``budget``.
-
-    ``sizes`` are distinct and positive. Lengths are first taken in proportion, then one
-    more of each from the longest down while a reserve of one longest item remains. The
-    reserve is filled by a bounded knapsack over the items left, kept as one bit per sum.
+def fill_budget(sizes: np.ndarray, counts: np.ndarray, budget: int, seed: int = SEED) -> np.ndarray:
+    """How many items of each size to take so that their sum is at most ``budget`` and near it.
+
+    ``sizes`` are distinct and positive. Lengths are first taken in proportion, rounded down.
+    What that leaves out is handed out in a seeded order, in which a length comes the sooner
+    the more it was rounded, so long and short items have the same chance. A reserve of one
+    longest item remains. It is filled as closely as the items left allow, by a bounded
+    knapsack that keeps one bit per sum.
     """
     sizes, counts = np.asarray(sizes, np.int64), np.asarray(counts, np.int64)
     total = int(sizes @ counts) if len(sizes) else 0
@@ -37,13 +39,18 @@ def fill_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarra
     take = np.array([int(c) * budget // total for c in counts], np.int64)
     left = budget - int(sizes @ take)
     reserve = int(sizes.max())
-    for i in np.argsort(-sizes, kind="stable"):
-        if take[i] < counts[i] and left - sizes[i] >= reserve:
+    rounded = np.array([int(c) * budget % total for c in counts]) / total
+    with np.errstate(divide="ignore"):
+        order = np.argsort(np.random.default_rng(seed).random(len(sizes)) / rounded, kind="stable")
+    for i in order:
+        if left - sizes[i] < reserve:  # to go on with shorter ones would prefer them
+            break
+        if take[i] < counts[i]:
             take[i] += 1
             left -= int(sizes[i])
     reach, steps = 1, []  # bit s of ``reach``: some choice of items sums to s
     mask = (1 << (left + 1)) - 1
-    for i in np.argsort(sizes, kind="stable"):
+    for i in order:
         free, part = min(int(counts[i] - take[i]), left // int(sizes[i])), 1
         while free > 0 and not reach >> left & 1:
             part = min(part, free)
@@ -88,7 +95,7 @@ def source_targets(totals: DataFrame, weights=WEIGHTS, budget=BUDGET, most=MAX_C
     return t.select("source", "source_no", "source_size", target.alias("target"))
 
 
-def _quotas(lengths: pd.DataFrame) -> pd.DataFrame:
+def _quotas(lengths: pd.DataFrame, seed: int) -> pd.DataFrame:
     """Copies for all documents of one source, and how many of each length get one more."""
     size, n = lengths["size"].to_numpy(np.int64), lengths["n"].to_numpy(np.int64)
     whole = int(size @ n)
@@ -97,7 +104,7 @@ def _quotas(lengths: pd.DataFrame) -> pd.DataFrame:
     out = lengths[["source_no", "size"]].copy()
     out["copies"], out["extra"] = copies, 0
     words = size > 0
-    out.loc[words, "extra"] = fill_budget(size[words], n[words], rest)
+    out.loc[words, "extra"] = fill_budget(size[words], n[words], rest, seed)
     return out
 
 
@@ -119,7 +126,7 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", seed: int = SEED) -> DataF
         lengths.alias("l").join(targets.alias("t"), same_source)
         .select("source_no", "size", "n", "target")
         .groupBy("source_no")
-        .applyInPandas(_quotas, "source_no int, size long, copies int, extra long")
+        .applyInPandas(lambda rows: _quotas(rows.sort_values("size"), seed), "source_no int, size long, copies int, extra long")
     )
     quotas = quotas.join(targets.drop("source"), "source_no").join(
         targets.select("source_no", "source"), "source_no"
