@@ -1,11 +1,11 @@
 """Stream sources, tables in buckets and a runner shared by the streaming jobs.
 
 The tables that a stream keeps are cut into buckets by a hash of their keys. A micro-batch
-rewrites the buckets it touches as files of its own (``data/table_version=<batch>``), next to the old
-ones. Last of all it writes the list of which files hold each bucket now
-(``switch/table_version=<batch>``). Readers follow the newest complete list, so they never see half a
-batch. A batch that runs again after a stop starts from the list of the batches before it, and
-so does the same once more. Files that no list names any longer can be deleted at leisure.
+rewrites the buckets it touches as files of its own, next to the old ones, below ``data``.
+Last of all it writes the list of which files hold each bucket now, below ``switch``. Readers
+follow the newest complete list, so they never see half a batch. A batch that runs again after
+a stop starts from the list of the batches before it, and so does the same once more. Files
+that no list names any longer can be deleted at leisure.
 
 ``write_batch_partition`` overwrites a micro-batch's own ``batch_id`` partition, for logs.
 
