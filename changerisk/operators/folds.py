@@ -15,7 +15,7 @@ months i-4 and i-3, skips two, and tests months i and i+1.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changerisk.config import materialize
@@ -87,7 +87,7 @@ def _folds_before(queries: DataFrame, folds: DataFrame) -> DataFrame:
 
 
 def label_history(
-    changes: DataFrame, start: int, step: int, waiting_seconds: int, carry=()
+    changes: DataFrame, start: int, step: int, waiting_seconds: int | Column, carry=()
 ) -> tuple[DataFrame, DataFrame]:
     """Per change of a project with folds: seq, test_fold, clean_from, defect_from.
 

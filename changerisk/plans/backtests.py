@@ -13,10 +13,10 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from changerisk.config import DEFAULTS, FEATURES, Settings, materialize, run_dir
+from changerisk.config import DEFAULTS, FEATURES, SECONDS_PER_DAY, Settings, materialize, run_dir
 from changerisk.functions.columns import month_start, review_effort
 from changerisk.operators import boosting
 from changerisk.operators import folds as fo
@@ -29,6 +29,7 @@ from changerisk.plans.common import changes
 from changerisk.plans.models import fold_models
 from changerisk.plans.review import evaluate_ranked, inspect_ranked
 from changerisk.sources.change_log import has_null_feature
+from changerisk.sources.csv_exports import parse_change_csv
 from changerisk.sources.sinks import load_models, save_models
 
 FOLD_KEYS = ["project", "fold"]
@@ -87,6 +88,34 @@ def online_gnb_summary(spark: SparkSession, tables_dir: str, s: Settings = DEFAU
     return _summary(online_gnb_backtest(spark, tables_dir, s))
 
 
+WAITING_DAYS = (30, 60, 90, 137, 180, 365)
+
+
+def waiting_time_tuning(spark: SparkSession, tables_dir: str, s: Settings = DEFAULTS,
+                        candidates: tuple[int, ...] = WAITING_DAYS) -> DataFrame:
+    """Per project and candidate waiting time, the naive Bayes back-test's recalls next to what
+    the labels cost: clean labels that were wrong and changes without a label.
+
+    ``best`` marks each project's time of the greatest mean g-mean, the shorter one of equals.
+    """
+    # One run over all candidates: each has a copy of every project, with ids of its own in the same order.
+    options = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.lit(days).alias("days")) for i, days in enumerate(candidates)]))
+    copies = changes(spark, tables_dir).select("*", options.alias("_o")).withColumn(
+        "change_id", F.col("change_id") * len(candidates) + F.col("_o.i")).withColumn(
+        "project", F.concat(F.col("_o.days"), F.lit("/"), F.col("project")))
+    hist, folds = fo.label_history(copies, s.start, s.step, F.col("_o.days") * SECONDS_PER_DAY, carry=FEATURES)
+    scored = materialize(gnb.score(
+        _test_rows(hist.where(~has_null_feature())), fold_models(hist.where(~has_null_feature()), folds), FOLD_KEYS))
+    noise = fo.fold_label_counts(hist, folds).groupBy("project").agg(
+        F.sum("mislabelled").alias("mislabelled"), F.sum("train_unknown").alias("unlabelled"))
+    runs = noise.join(_summary(_with_recalls(scored, s)), "project", "left").select(
+        F.expr("substring(project, instr(project, '/') + 1)").alias("project"),
+        F.substring_index("project", "/", 1).cast("int").alias("waiting_days"),
+        F.coalesce("scored", F.lit(0)).alias("scored"), "mean_recall_gap", "mean_gmean", "mislabelled", "unlabelled")
+    by_outcome = Window.partitionBy("project").orderBy(F.col("mean_gmean").desc_nulls_last(), "waiting_days")
+    return runs.withColumn("best", F.row_number().over(by_outcome) == 1)  # a row per candidate
+
+
 COLD_START_COLUMNS = [
     "change_id", "project", "train_rows", "probability", "prediction", "target", "r0", "r1", "recall_gap", "gmean",
 ]
@@ -225,8 +254,7 @@ def online_effort_backtest(spark: SparkSession, tables_dir: str, s: Settings = D
 
 # --- monthly folds --------------------------------------------------------------------
 
-def _monthly_inputs(spark: SparkSession, tables_dir: str):
-    current = changes(spark, tables_dir)
+def _monthly_inputs(current: DataFrame):
     table = fo.monthly_fold_table(fo.monthly_groups(current))
     rows = materialize(fo.monthly_fold_rows(current))
     return table, rows
@@ -256,7 +284,7 @@ def _monthly_evaluation(table: DataFrame, rows: DataFrame, train: DataFrame, s:
 def monthly_logistic_backtest(spark: SparkSession, tables_dir: str, s: Settings = DEFAULTS) -> DataFrame:
     """Per monthly fold: logistic regression on the two training months, 20% effort review
     of the two test months."""
-    table, rows = _monthly_inputs(spark, tables_dir)
+    table, rows = _monthly_inputs(changes(spark, tables_dir))
     train = rows.where(F.col("role") == "train")
     out, _, _ = _monthly_evaluation(table, rows, train, s)
     return out
@@ -283,8 +311,12 @@ def _fold_coverage(table: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def _effort_inputs(spark: SparkSession, tables_dir: str, s: Settings):
+    return _effort_inputs_of(changes(spark, tables_dir), s)
+
+
+def _effort_inputs_of(current: DataFrame, s: Settings):
     """Fold coverage, all fold rows, and the balanced training rows of the effort back-test."""
-    table, rows = _monthly_inputs(spark, tables_dir)
+    table, rows = _monthly_inputs(current)
     kept = rows.where(~has_null_feature())
     train = sa.undersample(kept.where(F.col("role") == "train"), FOLD_KEYS, s.seed)
     return materialize(_fold_coverage(table, kept)), rows, train
@@ -304,6 +336,26 @@ def effort_backtest_medians(spark: SparkSession, tables_dir: str, s: Settings =
     return _fold_medians(out.where(F.col("status") == "ok"), marked)
 
 
+def csv_effort_backtest(lines: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
+    """The effort back-test of change logs in CSV files, with the medians of every file.
+
+    ``lines`` is what ``read_csv_lines`` gives. Each file is a log of its own, every valid
+    line one change, and changes of equal time keep the order of their lines. A file too
+    short for an evaluated fold has null medians; one without a valid line has no row.
+    """
+    rows, _, _ = parse_change_csv(lines)
+    log = materialize(rows.withColumn("project", F.col("file_name")).withColumn(
+        "change_id", F.col("line_no").cast("long")).drop("file_name", "line_no"))
+    coverage, fold_rows, train = _effort_inputs_of(log, s)
+    out, marked, _ = _monthly_evaluation(coverage, fold_rows, train, s)
+    medians = _fold_medians(out.where(F.col("status") == "ok"), marked).withColumnRenamed("folds", "evaluated")
+    sizes = log.groupBy("project").agg(F.count(F.lit(1)).alias("changes"))
+    folds = coverage.groupBy("project").agg(F.count(F.lit(1)).alias("folds"))
+    return sizes.join(folds, "project", "left").join(medians, "project", "left").na.fill(0, ["folds", "evaluated"]).select(
+        F.col("project").alias("file_name"), "changes", "folds", "evaluated",
+        "recall", "precision", "f1", "pci", "inspected", "first_hit_rank_median")
+
+
 def effort_backtest_fold_status(spark: SparkSession, tables_dir: str, s: Settings = DEFAULTS) -> DataFrame:
     """Per monthly fold, whether the effort back-test could evaluate it and, if not, why."""
     coverage, rows, train = _effort_inputs(spark, tables_dir, s)
