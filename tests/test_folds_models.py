@@ -264,3 +264,15 @@ def test_saved_models_score_as_before(spark, sf001):
     got = spark_frame(backtests.backtest_model_replay(spark, sf001, s))
     assert set(got.backtest) == {"online", "effort"} and got.scored.sum() > 0
     assert (got.differing == 0).all() and got.max_difference.max() <= 1e-6
+
+
+def test_folds_fitted_beside_their_history_equal_those_from_drawn_rows(spark, sf001, monkeypatch):
+    s = Settings(start=300, step=150, n_updates=3, max_sample_size=200, waiting_days=20)
+    key = ["project", "fold", "target", "feature"]
+    got = {}
+    for rows in (10_000, 0):  # every project fits a task, or none does
+        monkeypatch.setattr(boosting, "ROWS_IN_TASK", rows)
+        monkeypatch.setattr(boosting, "FOLDS_IN_TASK", 3)
+        got[rows] = backtests.boosted_fit(spark, sf001, s).toPandas().sort_values(key).reset_index(drop=True)
+    assert len(got[0]) > 50
+    pd.testing.assert_frame_equal(got[10_000], got[0])
