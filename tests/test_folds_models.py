@@ -4,6 +4,7 @@ project of the small tables yields folds; checked against DuckDB and brute force
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from changerisk.config import FEATURES, Settings
 from changerisk.operators import boosting, gnb, logistic
@@ -276,3 +277,11 @@ def test_folds_fitted_beside_their_history_equal_those_from_drawn_rows(spark, sf
         got[rows] = backtests.boosted_fit(spark, sf001, s).toPandas().sort_values(key).reset_index(drop=True)
     assert len(got[0]) > 50
     pd.testing.assert_frame_equal(got[10_000], got[0])
+
+
+def test_training_rows_are_listed_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(fo, "LISTED_IN_TASK", 5000)
+    history = spark.range(1000).selectExpr(
+        "id AS change_id", "'a' AS project", "id AS seq", "100 AS folds", "0 AS clean_from", "CAST(NULL AS INT) AS defect_from")
+    rows = fo.training_rows(history.coalesce(1)).groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert rows.sum() == 100_000 and rows.max() < 20_000
