@@ -268,7 +268,7 @@ def test_saved_models_score_as_before(spark, sf001):
 
 
 def test_folds_fitted_beside_their_history_equal_those_from_drawn_rows(spark, sf001, monkeypatch):
-    s = Settings(start=300, step=150, n_updates=3, max_sample_size=200, waiting_days=20)
+    s = Settings(start=100, step=60, n_updates=3, max_sample_size=200, waiting_days=20)
     key = ["project", "fold", "target", "feature"]
     got = {}
     for rows in (10_000, 0):  # every project fits a task, or none does
