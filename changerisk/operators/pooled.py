@@ -19,8 +19,7 @@ from changerisk.functions.columns import fix_time
 from changerisk.operators.ordering import running_totals
 from changerisk.sources.change_log import has_null_feature
 
-_TIME_BUCKET = 3600
-_CLOCK_BUCKET = 4096
+_HOUR, _MONTH = 3600, 30 * 86400
 
 
 def label_events(changes: DataFrame, waiting_seconds: int, carry: Sequence[str] = ()) -> DataFrame:
@@ -50,45 +49,40 @@ def others_moments(changes: DataFrame, clocks: DataFrame, waiting_seconds: int,
     """
     complete = changes.where(~has_null_feature())
     center = complete.agg(*[F.avg(f).alias(f) for f in features]).first()  # keeps sums of squares small
-    events = label_events(complete, waiting_seconds, features).withColumn("_is_clock", F.lit(0))
-    clocks = clocks.select("project", F.col("clock").cast("double").alias("clock")).distinct()
-    walk = events.unionByName(
-        clocks.select(F.col("clock").alias("time"), F.lit(1).alias("_is_clock")).distinct(), allowMissingColumns=True)
-    placed = materialize(running_totals(
-        walk.withColumn("_all", F.lit(0)), ["_all"], [F.col("time"), F.col("_is_clock")],
-        F.floor(F.col("time") / _TIME_BUCKET).cast("long"), prior_sums={"_at": F.col("_is_clock")},
-    ))
-    # an event counts at its own place and all later ones, a clock reads at its place
-    deviation = {f: F.col(f) - F.lit(float(center[f] or 0.0)) for f in features}
-    sums = placed.where("_is_clock = 0").groupBy("project", "target", "_at").agg(
-        F.sum("sign").alias("n"),
-        *[F.sum(F.col("sign") * d).alias(f"_s_{f}") for f, d in deviation.items()],
-        *[F.sum(F.col("sign") * d * d).alias(f"_q_{f}") for f, d in deviation.items()],
-    )
-    per_feature = F.inline(F.array(*[
-        F.struct(F.lit(f).alias("feature"), F.lit(float(center[f] or 0.0)).alias("center"),
-                 F.col(f"_s_{f}").alias("s"), F.col(f"_q_{f}").alias("q")) for f in features]))
-    sums = materialize(sums.select("project", "target", "_at", "n", per_feature))
-    read = clocks.join(placed.where("_is_clock = 1").select(F.col("time").alias("clock"), "_at"), "clock")
-    cells = sums.select("target", "feature", "center").distinct()  # two classes times the features
-    read = materialize(read.join(F.broadcast(cells)))
-
-    def until(rows: DataFrame, keys: list[str]) -> DataFrame:
-        """Sums of all events up to each place that is read."""
-        keys = [*keys, "target", "feature"]
-        places = read.select(*keys, "_at").distinct().select("*", *[F.lit(0).alias(c) for c in ("n", "s", "q")])
-        steps = rows.select(*keys, "_at", "n", "s", "q").unionByName(places).groupBy(*keys, "_at").agg(
-            *[F.sum(c).alias(c) for c in ("n", "s", "q")])
-        prefix = "all" if len(keys) == 2 else "own"
-        total = running_totals(steps, keys, [F.col("_at")], F.floor(F.col("_at") / _CLOCK_BUCKET).cast("long"),
-                               sums={f"{prefix}_{c}": F.col(c) for c in ("n", "s", "q")})
-        return total.select(*keys, "_at", *[f"{prefix}_{c}" for c in ("n", "s", "q")])
-
-    both = read.join(until(sums, []), ["target", "feature", "_at"]).join(
-        until(sums, ["project"]), ["project", "target", "feature", "_at"])
-    n, s, q = (F.col(f"all_{c}") - F.col(f"own_{c}") for c in ("n", "s", "q"))
-    return both.select("project", "clock", "target", "feature", "center", n.alias("n"), s.alias("s"), q.alias("q")).where(
-        "n > 0").select(
-        "project", F.col("clock").cast("long").alias("clock"), "target", "feature", "n",
-        (F.col("center") + F.col("s") / F.col("n")).alias("mean"),
-        F.greatest(F.col("q") - F.col("s") * F.col("s") / F.col("n"), F.lit(0.0)).alias("m2"))
+    center = {f: F.lit(float(center[f] or 0.0)) for f in features}
+    events = label_events(complete, waiting_seconds, features)
+    clocks = materialize(clocks.select("project", F.col("clock").cast("double").alias("clock")).distinct())
+    deviation = {f: F.col(f) - c for f, c in center.items()}
+    sums = {"n": F.col("sign").cast("long"),
+            **{f"s_{f}": F.col("sign") * d for f, d in deviation.items()},
+            **{f"q_{f}": F.col("sign") * d * d for f, d in deviation.items()}}
+
+    def until(keys: list[str], width: int, prefix: str) -> DataFrame:
+        """Per clock and class, the sums of all events up to it, over all projects or within ``keys``.
+
+        Events are added up between one clock and the next where their stretch of time is, so
+        that only these sums are put in order.
+        """
+        part = [*keys, "_part"]
+        listed = clocks.select(*keys, "clock", F.floor(F.col("clock") / width).alias("_part")).groupBy(*part).agg(
+            F.sort_array(F.collect_set("clock")).alias("_clocks"))
+        dealt = events.withColumn("_part", F.floor(F.col("time") / width)).repartition(*part)
+        passed = F.size(F.filter("_clocks", lambda c: c < F.col("time")))
+        steps = dealt.join(listed, part, "left").withColumn("_passed", F.coalesce(passed, F.lit(0))).groupBy(
+            *part, "_passed", "target").agg(*[F.sum(v).alias(c) for c, v in sums.items()])
+        reads = listed.select(*part, F.posexplode("_clocks").alias("_passed", "clock")).select(
+            "*", F.explode(F.array(F.lit(0), F.lit(1))).alias("target"), *[F.lit(0).alias(c) for c in sums])
+        total = running_totals(
+            steps.withColumn("clock", F.lit(None).cast("double")).unionByName(reads), [*keys, "target"],
+            [F.col("_part"), F.col("_passed"), F.col("clock").asc_nulls_first()], F.floor(F.col("_part") / 64).cast("long"),
+            sums={f"{prefix}_{c}": F.col(c) for c in sums})
+        return total.where(F.col("clock").isNotNull()).select(*keys, "clock", "target", *[f"{prefix}_{c}" for c in sums])
+
+    both = until(["project"], _MONTH, "own").join(until([], _HOUR, "all"), ["clock", "target"])
+    rest = both.select("project", F.col("clock").cast("long").alias("clock"), "target",
+                       *[(F.col(f"all_{c}") - F.col(f"own_{c}")).alias(c) for c in sums]).where("n > 0")
+    n = F.col("n")
+    return rest.select("project", "clock", "target", "n", F.inline(F.array(*[
+        F.struct(F.lit(f).alias("feature"), (c + F.col(f"s_{f}") / n).alias("mean"),
+                 F.greatest(F.col(f"q_{f}") - F.col(f"s_{f}") * F.col(f"s_{f}") / n, F.lit(0.0)).alias("m2"))
+        for f, c in center.items()]))).select("project", "clock", "target", "feature", "n", "mean", "m2")

@@ -1,5 +1,7 @@
 """Models of all other projects' history against lists of those projects' changes."""
 
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -94,3 +96,14 @@ def test_a_change_moves_between_classes_at_the_second(spark):
                                (200 * day - 1, 1): (1, 5.0), (200 * day - 1, 0): (1, 3.0), (200 * day, 1): (2, 4.0)}
     assert b.keys() == want.keys() and all(b[k] == pytest.approx(want[k]) for k in want)
     assert la["z", WAIT, 0] == pytest.approx((2, 51.5))  # a project without changes learns from all
+
+
+def test_no_copy_of_the_changes_is_kept(spark):
+    def kept():
+        return sum(f.stat().st_size for f in Path(spark.conf.get("spark.checkpoint.dir")).rglob("*") if f.is_file())
+
+    rows = change_rows(spark, [{"change_id": i, "project": "ab"[i % 2], "timestamp": i, "la": float(i * i % 7919)} for i in range(5000)])
+    before = kept()
+    got = others_moments(rows, spark.createDataFrame([("a", WAIT + 999)], "project string, clock long"), WAIT)
+    assert got.where("feature = 'la'").first()["n"] == 500
+    assert kept() - before < 20_000
