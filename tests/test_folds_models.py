@@ -285,3 +285,23 @@ def test_training_rows_are_listed_by_many_tasks(spark, monkeypatch):
         "id AS change_id", "'a' AS project", "id AS seq", "100 AS folds", "0 AS clean_from", "CAST(NULL AS INT) AS defect_from")
     rows = fo.training_rows(history.coalesce(1)).groupBy(F.spark_partition_id()).count().toPandas()["count"]
     assert rows.sum() == 100_000 and rows.max() < 20_000
+
+
+def test_many_small_fits_are_spread_over_tasks(spark):
+    rows = spark.range(6000).selectExpr("id % 200 AS g", "CAST(id % 7 AS DOUBLE) AS f0", "CAST(id * 7919 % 13 < 5 AS INT) AS target")
+    tasks = logistic.fit(rows, ["g"], features=["f0"]).groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert tasks.sum() == 200 and tasks.max() < 100
+
+
+def test_large_groups_are_read_a_few_times_only(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    x = rng.lognormal(sigma=2, size=8000)
+    df = spark.createDataFrame(pd.DataFrame({"g": 1, "f0": x, "target": (np.log(x) + rng.normal(size=8000) > 3).astype(int)}))
+    want = logistic.fit(df, ["g"], features=["f0"]).first()
+    frame, passes = type(df), []
+    whole = frame.mapInPandas
+    monkeypatch.setattr(frame, "mapInPandas", lambda self, *a, **b: passes.append(1) or whole(self, *a, **b))
+    monkeypatch.setattr(logistic, "ROWS_IN_TASK", 2000)
+    got = logistic.fit(df, ["g"], features=["f0"]).first()
+    assert got.converged and got.rows == 8000 and 0 < len(passes) <= 6
+    assert [*got.coefficients, got.intercept] == pytest.approx([*want.coefficients, want.intercept], rel=1e-6)
