@@ -305,3 +305,8 @@ def test_large_groups_are_read_a_few_times_only(spark, monkeypatch):
     got = logistic.fit(df, ["g"], features=["f0"]).first()
     assert got.converged and got.rows == 8000 and 0 < len(passes) <= 6
     assert [*got.coefficients, got.intercept] == pytest.approx([*want.coefficients, want.intercept], rel=1e-6)
+
+
+def test_monthly_folds_carry_only_what_they_use(spark, sf001):
+    _, rows = backtests._monthly_inputs(changes(spark, sf001))
+    assert set(rows.columns) == {"project", "fold", "role", "change_id", "timestamp", "target", *FEATURES}
