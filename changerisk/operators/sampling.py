@@ -14,17 +14,23 @@ by then. Defect draws index the prefix directly; clean draws index the clean
 prefix and are redrawn when they hit a row that is no longer clean, which keeps
 them uniform over the clean rows. Draws that miss several times are filled from a list
 of the rows that are clean in their fold, made only for the folds concerned.
+
+All folds together draw far more rows than there are. So the draws of a project that fits a
+task are made there (``fold_groups``, ``FoldDraws``), and only larger projects join them.
+Both ways draw the same rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changerisk.config import materialize
-from changerisk.functions.hashing import index_below, order_key, uniform
+from changerisk.functions.hashing import hash_after, index_below, order_key, uniform, uniform_after
 from changerisk.operators.ordering import hash_bucket, running_totals
 
 
@@ -223,3 +229,148 @@ def draw_fold_rows(index: dict, draws: DataFrame, seed: int, attempts: int = ATT
     from_list = last.join(numbered.drop("defect_from"), ["project", "fold", "_place"]).drop("_place")
     from_clean = from_clean.unionByName(from_list.select(*from_clean.columns)).withColumn("label", F.lit(0))
     return from_defects.unionByName(from_clean.drop("_from")).drop("r")
+
+
+# --- draws of folds within a task -------------------------------------------------------
+
+CLEAN, DEFECT, RECENT, FOLD = range(4)  # kinds of rows of a group
+_NEVER = 2**31 - 1
+_BLOCK = 4096
+
+
+def large_projects(folds: DataFrame, rows: int) -> DataFrame | None:
+    """Projects whose last fold trains on more than ``rows`` changes, or None."""
+    large = folds.groupBy("project").agg(F.max("cut").alias("_n")).where(F.col("_n") > rows).select("project")
+    return None if large.isEmpty() else materialize(large)
+
+
+def fold_groups(history: DataFrame, folds: DataFrame, per_group: int, order_seed: int, seeds: Sequence[int],
+                extra: Sequence[Column] = ()) -> DataFrame:
+    """Rows of groups (project, group) of neighbouring folds: the folds, and all that they can draw from.
+
+    ``since`` is a fold, or the first one that a change belongs to, and ``until`` the first one
+    that it no longer does. ``seeds`` are those of the class, defect, clean and last draws.
+    """
+    listed = F.array(
+        F.when(F.col("clean_from").isNotNull(), F.struct(
+            F.lit(CLEAN).alias("kind"), F.col("clean_from").alias("since"), F.coalesce("defect_from", F.lit(_NEVER)).alias("until"))),
+        F.when(F.col("defect_from").isNotNull(), F.struct(
+            F.lit(DEFECT).alias("kind"), F.col("defect_from").alias("since"), F.lit(_NEVER).alias("until"))))
+    group = F.floor(F.col("fold") / per_group).cast("int")
+    last = folds.groupBy("project").agg(F.max(group).alias("_last"))
+    first = F.floor(F.col("since") / per_group).cast("int")
+    rows = history.join(last, "project").select(
+        "project", "_last", "change_id", order_key(order_seed, F.col("change_id")).alias("place"), *extra,
+        F.inline(F.array_compact(listed)))
+    rows = rows.where(first <= F.col("_last")).withColumn("group", F.explode(F.sequence(first, "_last"))).drop("_last")
+    wanted = folds.select(
+        "project", group.alias("group"), F.lit(FOLD).alias("kind"), F.col("fold").cast("int").alias("since"), F.lit(_NEVER).alias("until"),
+        F.lit(0).cast("long").alias("change_id"), F.lit(0).cast("long").alias("place"),
+        F.array(*[order_key(v, F.col("project"), F.col("fold")) for v in seeds]).alias("seeds"))
+    return rows.unionByName(wanted, allowMissingColumns=True)
+
+
+class FoldDraws:
+    """The draws of a group's folds. Rows of either class have numbers in the order of ``fold_index``."""
+
+    def __init__(self, batches: Iterator[pa.RecordBatch], keep=lambda batch: None):
+        """``keep`` takes what else is needed of each batch."""
+        columns, self.seeds = [], {}
+        for batch in batches:
+            columns.append([batch[c].to_numpy().astype(t) for c, t in (
+                ("change_id", "i8"), ("place", "i8"), ("since", "i4"), ("kind", "i1"), ("until", "i4"))])
+            keep(batch)
+            folds = batch.filter(batch["seeds"].is_valid())
+            self.seeds.update(zip(folds["since"].to_pylist(), folds["seeds"].to_pylist()))
+            self.project = batch["project"][0].as_py()
+        change_id, place, since, kind, until = (np.concatenate(c) for c in zip(*columns))
+        del columns
+        self.order = np.lexsort((change_id, place, since, kind))
+        self.edges = np.searchsorted(kind[self.order], (CLEAN, DEFECT, RECENT, FOLD))
+        self.change_id, since = change_id[self.order], since[self.order]
+        self.clean_since, self.defect_since, self.recent_fold = (since[a:b] for a, b in zip(self.edges[:-1], self.edges[1:]))
+        self.clean_until = until[self.order[:self.edges[1]]]
+        leaving = np.flatnonzero(self.clean_until != _NEVER)
+        gone = np.maximum(self.clean_since, self.clean_until)[leaving]
+        by_fold = np.argsort(gone, kind="stable")
+        self.leaving, self.gone = leaving[by_fold], gone[by_fold]
+        self.counted, self.gone_in_block = 0, np.zeros(1 + len(self.clean_until) // _BLOCK, np.int64)
+
+    def still_clean(self, fold: int, listed: int, which: np.ndarray) -> np.ndarray:
+        """The numbers of the fold's clean rows at the places ``which`` in their list.
+
+        Rows that are gone are counted per block and once for all folds, if those rise.
+        """
+        passed = np.searchsorted(self.gone, fold, side="right")
+        if passed < self.counted:
+            self.counted, self.gone_in_block[:] = 0, 0
+        self.gone_in_block += np.bincount(self.leaving[self.counted:passed] // _BLOCK, minlength=len(self.gone_in_block))
+        self.counted = passed
+        starts = np.arange(len(self.gone_in_block)) * _BLOCK
+        ends = np.cumsum(np.clip(listed - starts, 0, _BLOCK) - self.gone_in_block)
+        block, at = np.searchsorted(ends, which, side="right"), np.empty(len(which), np.int64)
+        for b in np.unique(block):
+            left = np.flatnonzero(self.clean_until[starts[b]:min(starts[b] + _BLOCK, listed)] > fold)
+            at[block == b] = starts[b] + left[which[block == b] - (ends[b] - len(left))]
+        return at
+
+    def rows(self, fold: int, draws: np.ndarray, share: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The draws that get a clean row, its number, the draws that get a defect, and its number.
+
+        ``share`` is that of defects in the class weights.
+        """
+        by_class, by_defect, by_clean, by_last = self.seeds[fold]
+        fold = np.int32(fold)  # of another type, each search would convert all rows first
+        defects = np.searchsorted(self.defect_since, fold, side="right")
+        listed = np.searchsorted(self.clean_since, fold, side="right")
+        clean = listed - np.searchsorted(self.gone, fold, side="right")
+        wanted = uniform_after(by_class, draws) < share
+        ones = draws[wanted] if defects else draws[:0]
+        zeros = draws[~wanted] if clean else draws[:0]
+        tried = hash_after(by_clean, zeros)
+        at, missed = np.zeros(len(zeros), np.int64), np.arange(len(zeros))
+        for attempt in range(ATTEMPTS + 1):
+            at[missed] = (uniform_after(tried[missed], attempt) * listed).astype(np.int64)
+            missed = missed[self.clean_until[at[missed]] <= fold]
+            if not len(missed):
+                break
+        else:
+            at[missed] = self.still_clean(fold, listed, (uniform_after(by_last, zeros[missed]) * clean).astype(np.int64))
+        return zeros, at, ones, (uniform_after(by_defect, ones) * defects).astype(np.int64)
+
+
+# Rows of a project that one task may hold without their features: 1 GB while they are sorted.
+ROWS_IN_TASK = 20_000_000
+FOLDS_IN_TASK = 10_000
+
+
+def resample_folds(history: DataFrame, folds: DataFrame, k: int, seed: int) -> DataFrame:
+    """Per fold, ``k`` draws with replacement at equal class weights: (project, fold, draw, change_id, label).
+
+    Draws of a class that the fold lacks are lost; the rest are numbered from 1.
+    """
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group = FoldDraws(batches)
+        for fold in sorted(group.seeds):
+            zeros, clean, ones, defects = group.rows(fold, np.arange(1, k + 1), 0.5)
+            order = np.argsort(np.concatenate([zeros, ones]))
+            ids = group.change_id[np.concatenate([clean, group.edges[1] + defects])][order]
+            n = len(order)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([group.project] * n, pa.string()), pa.array(np.full(n, fold, np.int32)), pa.array(np.arange(1, n + 1, dtype=np.int32)),
+                 pa.array(ids), pa.array((order >= len(zeros)).astype(np.int32))], names=["project", "fold", "draw", "change_id", "label"])
+
+    def in_place(history: DataFrame, folds: DataFrame) -> DataFrame:
+        groups = fold_groups(history, folds, FOLDS_IN_TASK, seed, (seed, seed + 7, seed + 8, seed + 9))
+        return groups.groupBy("project", "group").applyInArrow(draw, "project string, fold int, draw int, change_id long, label int")
+
+    large = large_projects(folds, ROWS_IN_TASK)
+    if large is None:
+        return in_place(history, folds)
+    small, (history, folds) = ([d.join(large, "project", how) for d in (history, folds)] for how in ("left_anti", "left_semi"))
+    draws = draw_classes(folds.select("project", "fold"), ["project", "fold"], k, 0.5, seed)
+    filled = draw_fold_rows(fold_index(history, folds, seed), draws, seed + 7)
+    w = Window.partitionBy("project", "fold").orderBy("draw")
+    joined = filled.withColumn("draw", F.row_number().over(w).cast("int")).select("project", "fold", "draw", "change_id", "label")
+    return in_place(*small).unionByName(joined)

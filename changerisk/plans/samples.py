@@ -6,7 +6,7 @@ resample size and class weights are those of the boosting back-test.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changerisk.config import DEFAULTS, Settings
@@ -54,15 +54,4 @@ def fold_undersample(spark: SparkSession, tables_dir: str, s: Settings = DEFAULT
 def fold_resample(spark: SparkSession, tables_dir: str, s: Settings = DEFAULTS) -> DataFrame:
     """Per expanding fold, 2052 labelled training changes drawn at equal class weights."""
     hist, folds = fo.label_history(changes(spark, tables_dir), s.start, s.step, s.waiting_seconds)
-    index = sa.fold_index(hist, folds, s.seed)
-    draws = sa.draw_classes(folds.select("project", "fold"), ["project", "fold"],
-                            s.max_sample_size, 0.5, s.seed)
-    filled = sa.draw_fold_rows(index, draws, s.seed + 7)
-    return renumber(filled).select("project", "fold", "draw", "change_id", "label")
-
-
-def renumber(filled: DataFrame) -> DataFrame:
-    """Number the filled draws of each fold from 1, in draw order."""
-    w = Window.partitionBy("project", "fold").orderBy("draw")
-    return filled.withColumn("draw", F.row_number().over(w).cast("int"))
-
+    return sa.resample_folds(hist, folds, s.max_sample_size, s.seed)

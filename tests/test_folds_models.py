@@ -145,6 +145,22 @@ def test_draws_are_filled_when_one_clean_row_is_left(spark):
     assert len(got) == 300 and set(got.change_id) == {77}
 
 
+def test_folds_draw_the_same_rows_within_a_task_and_by_joins(spark, monkeypatch):
+    # most clean rows turn out defective from fold to fold, so many draws miss again and again
+    rows = [(i, "p", i // 4000, i % 5 + i // 4000 if i % 50 else None) for i in range(12_000)]
+    hist = spark.createDataFrame(rows, "change_id long, project string, clean_from int, defect_from int")
+    folds = spark.createDataFrame([("p", f, 12_000) for f in range(8)], "project string, fold int, cut long")
+    key, got = ["fold", "draw"], {}
+    for most in (0, 20_000):
+        monkeypatch.setattr(sa, "ROWS_IN_TASK", most)
+        drawn = sa.resample_folds(hist, folds, 500, 3)
+        got[most] = drawn.toPandas().sort_values(key).reset_index(drop=True)
+    # the last step draws, so that no drawn row is sent on
+    assert "FlatMapGroupsInArrow" in drawn._jdf.queryExecution().sparkPlan().toString().split("\n")[0]
+    assert got[0].groupby("fold").size().tolist()[1:] == [500] * 7
+    pd.testing.assert_frame_equal(got[20_000], got[0])
+
+
 def test_folds_undersample_independently(spark):
     # two folds share 400 clean changes and keep 100 each: a quarter of a quarter in both
     rows = [("p", f, i, 0) for f in (1, 2) for i in range(400)]
