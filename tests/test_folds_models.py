@@ -1,12 +1,15 @@
 """Expanding folds, fold sampling and the models, with small fold sizes so that every
 project of the small tables yields folds; checked against DuckDB and brute force."""
 
+import time
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from changerisk.config import FEATURES, Settings
+from changerisk.config import FEATURES, Settings, materialize, store
 from changerisk.operators import boosting, gnb, logistic
 from changerisk.operators import folds as fo
 from changerisk.operators import sampling as sa
@@ -208,6 +211,23 @@ def test_logistic_matches_newton(spark):
         np.testing.assert_allclose([*r.coefficients, r.intercept], want, rtol=1e-6, atol=1e-9)
 
 
+@pytest.mark.parametrize("keep", [materialize, store])
+def test_stored_steps_leave_no_shuffle_files(spark, keep):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffles():
+        return {f for folder in disk.localDirs() for f in Path(folder.getPath()).rglob("shuffle_*.data")}
+
+    before = shuffles()
+    counted = spark.range(1000).groupBy((F.col("id") * 7 % 10).alias("k")).count()
+    kept = keep(counted)
+    until = time.time() + 20
+    while shuffles() - before and time.time() < until:  # Spark removes them in the background
+        time.sleep(0.2)
+    assert not shuffles() - before
+    assert sorted(kept.collect()) == sorted(counted.collect())
+
+
 def test_large_and_one_class_groups(spark, monkeypatch):
     # the same groups through the distributed rounds; a one-class group has no finite optimum
     rng = np.random.default_rng(6)
