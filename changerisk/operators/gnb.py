@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changerisk.config import FEATURES
@@ -87,19 +87,14 @@ def combine_moments(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
 def model_from_moments(mom: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Priors, variances and smoothed variances from a moment table."""
     k = list(keys)
-    per_class = mom.select(*k, "target", "feature", "n", "mean", "m2")
+    # A group has a few rows, so they meet once and all its totals are taken there.
+    group, feature = Window.partitionBy(*k), Window.partitionBy(*k, "feature")
+    out = mom.select(*k, "target", "feature", "n", "mean", "m2").dropna(subset=k).repartition(*k)
+    out = out.withColumn("_gn", F.sum("n").over(feature)).withColumn(
+        "_mu", F.sum(F.col("n") * F.col("mean")).over(feature) / F.col("_gn"))
     # pooled variance per feature over both classes, for the smoothing term
-    tot = per_class.groupBy(*k, "feature").agg(
-        F.sum("n").alias("_n"), (F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("_mu")
-    )
-    pooled = per_class.join(tot, [*k, "feature"]).groupBy(*k, "feature").agg(
-        (F.sum(F.col("m2") + F.col("n") * (F.col("mean") - F.col("_mu")) ** 2)
-         / F.first("_n")).alias("_var")
-    )
-    eps = pooled.groupBy(*k).agg((F.max("_var") * SMOOTHING).alias("_eps"))
-    class_n = per_class.groupBy(*k, "target").agg(F.first("n").alias("_cn"))
-    group_n = class_n.groupBy(*k).agg(F.sum("_cn").alias("_gn"))
-    out = per_class.join(eps, k).join(group_n, k)
+    pooled = F.sum(F.col("m2") + F.col("n") * (F.col("mean") - F.col("_mu")) ** 2).over(feature) / F.col("_gn")
+    out = out.withColumn("_var", pooled).withColumn("_eps", F.max("_var").over(group) * SMOOTHING)
     variance = F.greatest(F.col("m2") / F.col("n"), F.lit(0.0))
     return out.select(
         *k, "target", "feature", F.col("n").cast("long").alias("n"),

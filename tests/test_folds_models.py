@@ -211,6 +211,13 @@ def test_logistic_matches_newton(spark):
         np.testing.assert_allclose([*r.coefficients, r.intercept], want, rtol=1e-6, atol=1e-9)
 
 
+def test_naive_bayes_model_shuffles_its_moments_once(spark):
+    rows = [("a", c, f, 5 + c, float(c), 2.0) for c in (0, 1) for f in ("x", "y")]
+    moments = spark.createDataFrame(rows, "g string, target int, feature string, n long, mean double, m2 double")
+    plan = gnb.model_from_moments(moments, ["g"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 @pytest.mark.parametrize("keep", [materialize, store])
 def test_stored_steps_leave_no_shuffle_files(spark, keep):
     disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
