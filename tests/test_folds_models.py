@@ -211,6 +211,31 @@ def test_logistic_matches_newton(spark):
         np.testing.assert_allclose([*r.coefficients, r.intercept], want, rtol=1e-6, atol=1e-9)
 
 
+def test_small_logistic_groups_take_their_steps_together(spark):
+    # groups of 2 to 40 rows, cut over many Arrow batches, and one too large to share its steps
+    rng = np.random.default_rng(7)
+    parts = {g: rng.normal(size=(700 if g == 5 else rng.integers(2, 40), 3)) * [1.0, 30.0, 400.0] for g in range(60)}
+    rows = [(g, *map(float, x), i % 2) for g, part in parts.items() for i, x in enumerate(part)]
+    df = spark.createDataFrame(rows, "g int, f0 double, f1 double, f2 double, target int")
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "7")
+    try:
+        got = {r.g: r for r in logistic.fit(df, ["g"], features=["f0", "f1", "f2"]).collect()}
+    finally:
+        spark.conf.set(name, before)
+    sizes = [len(x) for x in parts.values()]
+    labels = [np.where(np.arange(n) % 2, 1.0, -1.0) for n in sizes]
+    together, reached = logistic.solve_together(
+        np.concatenate(list(parts.values())), np.concatenate(labels), np.cumsum(sizes) - sizes)
+    assert len(got) == 60 and reached.all()
+    for (g, x), y, w in zip(parts.items(), labels, together):
+        want, _ = logistic.solve(x, y)
+        assert got[g].converged and got[g].rows == len(x)
+        np.testing.assert_allclose([*got[g].coefficients, got[g].intercept], want, rtol=1e-6, atol=1e-9)
+        np.testing.assert_allclose(w, want, rtol=1e-6, atol=1e-9)
+
+
 def test_naive_bayes_model_shuffles_its_moments_once(spark):
     rows = [("a", c, f, 5 + c, float(c), 2.0) for c in (0, 1) for f in ("x", "y")]
     moments = spark.createDataFrame(rows, "g string, target int, feature string, n long, mean double, m2 double")
