@@ -105,15 +105,18 @@ def _touched(rows: DataFrame) -> list[int]:
 
 def upsert_by_key(spark: SparkSession, rows: DataFrame, table: str, keys: Sequence[str],
                   batch_id: int, buckets: int = 64) -> None:
-    """Replace ``rows`` by key in a table in buckets; only touched buckets are read and rewritten."""
+    """Replace ``rows`` by key in a table in buckets; only touched buckets are read and rewritten.
+
+    ``rows`` has one row per key. It is read more than once, so a micro-batch must be stored first.
+    """
     keys = list(keys)
-    rows = materialize(rows.withColumn(BUCKET, key_bucket(keys, buckets)).dropDuplicates(keys))
+    rows = rows.withColumn(BUCKET, key_bucket(keys, buckets))
     touched = _touched(rows)
     if not touched:
         return
     old = read_buckets(spark, table, batch_id, touched)
     if old is not None:
-        rows = old.join(rows.select(*keys), keys, "left_anti").unionByName(rows)
+        rows = old.select(*rows.columns).join(rows.select(*keys), keys, "left_anti").unionByName(rows)
     write_buckets(spark, rows, table, batch_id, touched)
 
 

@@ -22,6 +22,8 @@ from changerisk.streaming.common import (
 )
 
 GROUP = ["project", "month"]
+# What the monthly metrics need of a change, besides its month.
+REVIEWED_COLUMNS = ["change_id", "project", "timestamp", "la", "ld", "lt", "nf", "target"]
 
 
 def _group_bucket():
@@ -30,21 +32,21 @@ def _group_bucket():
 
 def effort_batch(spark: SparkSession, updates: DataFrame, batch_id: int, work: str) -> None:
     by_change, by_group = f"{work}/by_change", f"{work}/by_group"
-    new = materialize(updates.withColumn("month", month_start("timestamp")).withColumn(BUCKET, _group_bucket()))
+    new = materialize(updates.select(*REVIEWED_COLUMNS, month_start("timestamp").alias("month")).withColumn(
+        BUCKET, _group_bucket()))
     keys = new.select("change_id")
     places = new.select(BUCKET)
     old = read_buckets(spark, by_change, batch_id)
     if old is not None:  # groups that changes have left
         places = places.union(old.join(keys, "change_id", "left_semi").select(_group_bucket()))
     touched = [r[0] for r in places.distinct().collect()]
-    upsert_by_key(spark, new.drop(BUCKET), by_change, ["change_id"], batch_id)
+    upsert_by_key(spark, new.select("change_id", *GROUP), by_change, ["change_id"], batch_id)
     if not touched:
         return
     rows = new
     kept = read_buckets(spark, by_group, batch_id, touched)
     if kept is not None:
-        rows = kept.join(keys, "change_id", "left_anti").unionByName(new)
-    rows = materialize(rows)
+        rows = materialize(kept.select(*new.columns).join(keys, "change_id", "left_anti").unionByName(new))
     write_buckets(spark, rows, by_group, batch_id, touched)
     metrics = evaluate_ranked(with_stand_in(rows.drop(BUCKET)), GROUP)
     write_buckets(spark, metrics.withColumn(BUCKET, _group_bucket()), f"{work}/out", batch_id, touched)

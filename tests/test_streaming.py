@@ -49,6 +49,50 @@ def test_stream_equals_batch(spark, feed, stream, batch, key):
     frames_equal(spark_frame(got.select(*want.columns)), spark_frame(want), key)
 
 
+@pytest.fixture(scope="module")
+def odd_feed(spark, feed, tmp_path_factory):
+    """Rows that come twice and rows without a key, time, project or size, made up for the tests."""
+    folder = str(tmp_path_factory.mktemp("odd-feed"))
+    for name, columns in {"commits": ["change_id", "project", "timestamp", "la", "containsbug"],
+                          "fix_events": ["change_id", "project", "fixed_at", "fix_id"]}.items():
+        rows = spark.read.parquet(f"{feed}/{name}.parquet")
+        rows = rows.select(*[F.when(F.xxhash64(F.lit(c), TABLES[name]) % 9 != 0, F.col(c)).alias(c) if c in columns else c
+                             for c in rows.columns])
+        rows.union(rows.where("change_id % 3 = 0")).repartition(4).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("stream,batch", [
+    (changes.stream_change_upsert, ingest.ingest_change_log),
+    (changes.stream_fix_events, ingest.ingest_fix_events),
+    (effort.stream_effort_evaluation, review.monthly_effort_evaluation),
+])
+def test_streams_keep_odd_rows_and_store_updates_as_they_come(spark, odd_feed, monkeypatch, stream, batch):
+    frame, plans = type(spark.range(1)), []
+
+    def checkpoint(df, *args, f=frame.checkpoint, **kw):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return f(df, *args, **kw)
+
+    def rows(df):
+        return sorted(str([round(v, 9) if isinstance(v, float) else v for v in r]) for r in df.collect())
+
+    want = batch(spark, odd_feed)
+    with monkeypatch.context() as m:
+        m.setattr(frame, "checkpoint", checkpoint)
+        got = stream(spark, odd_feed)
+    assert rows(got.select(*want.columns)) == rows(want)
+    # the updates hold each change once, so they needn't be sent around to find repeats
+    assert plans and not any("Exchange" in p for p in plans)
+
+
+def test_monthly_metrics_keep_only_the_columns_they_need(spark, feed, tmp_path):
+    effort.stream_effort_evaluation(spark, feed, f"{tmp_path}/w", max_files=2)
+    by_change, by_group = (common.read_buckets(spark, f"{tmp_path}/w/{t}") for t in ("by_change", "by_group"))
+    assert set(by_change.columns) == {"change_id", "project", "month", common.BUCKET}
+    assert set(by_group.columns) == {*effort.REVIEWED_COLUMNS, "month", common.BUCKET}
+
+
 def test_stream_labels_match_brute_force(spark, feed, tmp_path):
     got = {r.change_id: r for r in labels.stream_labels(spark, feed, f"{tmp_path}/w", max_files=1).collect()}
     commits = sorted(spark.read.parquet(f"{feed}/commits.parquet").collect(), key=lambda r: r.ingested_at)
