Sum other projects' history in place and order only small projects

Symptom: cold_start_backtest shuffled 107 MB for 7.5 MB of change log.
Evidence: every change was put in order and joined with the list of small projects, with all its columns, though only changes of small projects are tested; then all changes with their features were sent around twice, once to add them up by time and once by project.
Fix: changes are stored with the needed columns, and only those of small projects are ordered and added up by project. With at most 1000 different clocks, as calendar months always are, others_moments lets each task add up its own events between clocks, so only sums are sent; with more clocks it works as before, as in cross_project_history on long logs. The list of small projects is copied to tasks only while Spark finds it small.
Effect: at 1 GB of input CPU 1077 -> 424 s, shuffle 6.93 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 2.17 -> 1.53 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3651 -> 1171 s, shuffle 39.87 -> 7.88 GB, spill 0.00 -> 0.00 GB, read 13.03 -> 9.04 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1047 -> 414 s, shuffle 6.88 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 2.16 -> 1.55 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -20,6 +20,8 @@ from changerisk.operators.ordering import running_totals
 from changerisk.sources.change_log import has_null_feature
 
 _HOUR, _MONTH = 3600, 30 * 86400
+# So few clocks (of all projects together) fit in every task, as do the sums between them.
+_FEW_CLOCKS = 1000
 
 
 def label_events(changes: DataFrame, waiting_seconds: int, carry: Sequence[str] = ()) -> DataFrame:
@@ -40,35 +42,40 @@ def label_events(changes: DataFrame, waiting_seconds: int, carry: Sequence[str]
 
 
 def others_moments(changes: DataFrame, clocks: DataFrame, waiting_seconds: int,
-                   features: Sequence[str] = FEATURES) -> DataFrame:
+                   features: Sequence[str] = FEATURES, own: DataFrame | None = None) -> DataFrame:
     """Per (project, clock), class and feature: ``n``, ``mean`` and ``m2`` of other projects' changes.
 
     ``clocks`` has ``project`` and ``clock`` in epoch seconds. Changes count with the label
     known at the clock; those with a null feature are left out. A class that no other project
-    has at a clock gives no rows.
+    has at a clock gives no rows. ``own`` may hold the changes of the projects in ``clocks``, so
+    that they needn't be found among all.
     """
     complete = changes.where(~has_null_feature())
     center = complete.agg(*[F.avg(f).alias(f) for f in features]).first()  # keeps sums of squares small
     center = {f: F.lit(float(center[f] or 0.0)) for f in features}
     events = label_events(complete, waiting_seconds, features)
+    own_events = events if own is None else label_events(own.where(~has_null_feature()), waiting_seconds, features)
     clocks = materialize(clocks.select("project", F.col("clock").cast("double").alias("clock")).distinct())
+    few = clocks.select("clock").distinct().count() <= _FEW_CLOCKS
     deviation = {f: F.col(f) - c for f, c in center.items()}
     sums = {"n": F.col("sign").cast("long"),
             **{f"s_{f}": F.col("sign") * d for f, d in deviation.items()},
             **{f"q_{f}": F.col("sign") * d * d for f, d in deviation.items()}}
 
-    def until(keys: list[str], width: int, prefix: str) -> DataFrame:
+    def until(events: DataFrame, keys: list[str], width: int, prefix: str, in_place: bool = False) -> DataFrame:
         """Per clock and class, the sums of all events up to it, over all projects or within ``keys``.
 
         Events are added up between one clock and the next where their stretch of time is, so
-        that only these sums are put in order.
+        that only these sums are put in order. With ``in_place``, each task first adds up the
+        events that it has, and the clocks go to all tasks instead.
         """
         part = [*keys, "_part"]
         listed = clocks.select(*keys, "clock", F.floor(F.col("clock") / width).alias("_part")).groupBy(*part).agg(
             F.sort_array(F.collect_set("clock")).alias("_clocks"))
-        dealt = events.withColumn("_part", F.floor(F.col("time") / width)).repartition(*part)
+        dealt = events.withColumn("_part", F.floor(F.col("time") / width))
+        dealt = dealt.join(F.broadcast(listed), part, "left") if in_place else dealt.repartition(*part).join(listed, part, "left")
         passed = F.size(F.filter("_clocks", lambda c: c < F.col("time")))
-        steps = dealt.join(listed, part, "left").withColumn("_passed", F.coalesce(passed, F.lit(0))).groupBy(
+        steps = dealt.withColumn("_passed", F.coalesce(passed, F.lit(0))).groupBy(
             *part, "_passed", "target").agg(*[F.sum(v).alias(c) for c, v in sums.items()])
         reads = listed.select(*part, F.posexplode("_clocks").alias("_passed", "clock")).select(
             "*", F.explode(F.array(F.lit(0), F.lit(1))).alias("target"), *[F.lit(0).alias(c) for c in sums])
@@ -78,7 +85,8 @@ def others_moments(changes: DataFrame, clocks: DataFrame, waiting_seconds: int,
             sums={f"{prefix}_{c}": F.col(c) for c in sums})
         return total.where(F.col("clock").isNotNull()).select(*keys, "clock", "target", *[f"{prefix}_{c}" for c in sums])
 
-    both = until(["project"], _MONTH, "own").join(until([], _HOUR, "all"), ["clock", "target"])
+    every = until(events, [], _MONTH if few else _HOUR, "all", in_place=few)
+    both = until(own_events, ["project"], _MONTH, "own").join(every, ["clock", "target"])
     rest = both.select("project", F.col("clock").cast("long").alias("clock"), "target",
                        *[(F.col(f"all_{c}") - F.col(f"own_{c}")).alias(c) for c in sums]).where("n > 0")
     n = F.col("n")

@@ -124,13 +124,17 @@ def cold_start_backtest(spark: SparkSession, tables_dir: str, s: Settings = DEFA
     Each calendar month's changes are scored by one naive Bayes model of what was known of
     the other projects at the month's first instant.
     """
-    seqd = materialize(fo.sequenced(changes(spark, tables_dir)))
-    small = seqd.groupBy("project").agg(F.count("*").alias("_n")).where(F.col("_n") <= s.start).select("project")
-    test = seqd.where(~has_null_feature()).join(small, "project").withColumn("clock", F.unix_timestamp(month_start("timestamp")))
+    log = store(changes(spark, tables_dir).select(
+        "change_id", "project", "timestamp", "target", "daystofix", *FEATURES).dropna(subset=["project", "timestamp"]))
+    # Stored, so that Spark knows its size and only copies it to all tasks while it is small.
+    small = store(log.groupBy("project").agg(F.count("*").alias("_n")).where(F.col("_n") <= s.start).select("project"))
+    seqd = fo.sequenced(log.join(small, "project"))
+    test = seqd.where(~has_null_feature()).withColumn("clock", F.unix_timestamp(month_start("timestamp")))
     keys = ["project", "clock"]
-    moments = materialize(others_moments(seqd, test.select(*keys).distinct(), s.waiting_seconds))
+    moments = materialize(others_moments(log, test.select(*keys).distinct(), s.waiting_seconds, own=seqd))
     sizes = moments.where(F.col("feature") == FEATURES[0]).groupBy(*keys).agg(F.sum("n").cast("long").alias("train_rows"))
-    scored = gnb.score(test, gnb.model_from_moments(moments, keys), keys).join(sizes, keys, "left")
+    scored = gnb.score(test, gnb.model_from_moments(moments, keys), keys).join(sizes, keys, "left").select(
+        "change_id", "project", "seq", "train_rows", "probability", "prediction", "target")
     return _with_recalls(materialize(scored), s).withColumn(
         "train_rows", F.coalesce("train_rows", F.lit(0).cast("long"))).select(*COLD_START_COLUMNS)
 

@@ -5,9 +5,11 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from changerisk.config import FEATURES, Settings
 from changerisk.operators import folds as fo
+from changerisk.operators import pooled
 from changerisk.operators.pooled import others_moments
 from changerisk.plans import backtests, history
 from changerisk.plans.common import changes
@@ -107,3 +109,39 @@ def test_no_copy_of_the_changes_is_kept(spark):
     got = others_moments(rows, spark.createDataFrame([("a", WAIT + 999)], "project string, clock long"), WAIT)
     assert got.where("feature = 'la'").first()["n"] == 500
     assert kept() - before < 20_000
+
+
+def test_own_changes_given_apart_and_many_clocks_give_the_same_models(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    day = 86400
+    rows = change_rows(spark, [
+        {"change_id": i, "project": "abc"[i % 3], "timestamp": int(rng.integers(0, 900 * day)), "target": int(rng.integers(0, 2)),
+         "daystofix": float(rng.integers(0, 400)) if i % 5 else None, "la": float(rng.integers(0, 50)) if i % 7 else None}
+        for i in range(400)])
+    clocks = spark.createDataFrame([(p, int(c) * 50 * day) for p in "az" for c in range(-1, 25)], "project string, clock long")
+
+    def models(**kw):
+        got = others_moments(rows, clocks, WAIT, **kw).where("feature in ('la', 'ns')")
+        return {tuple(r[:4]): pytest.approx(tuple(r[4:])) for r in got.select("project", "clock", "target", "feature", "n", "mean", "m2").collect()}
+
+    few = models(own=rows.where("project = 'a'"))
+    monkeypatch.setattr(pooled, "_FEW_CLOCKS", 0)
+    many = models()
+    assert len(few) > 50 and few.keys() == many.keys()
+    assert all(few[k].expected == many[k] for k in few)
+
+
+def test_only_small_projects_are_put_in_order(spark, monkeypatch):
+    """Changes without a project or a time are left out, those without a size only count for the project."""
+    rows = change_rows(spark, [{"change_id": i, "project": "small" if i % 10 == 0 else "large", "timestamp": i * 86400 * 9,
+                                "target": i % 2, "daystofix": 3.0} for i in range(100)])
+    odd = change_rows(spark, [{"change_id": 100, "timestamp": 5}, {"change_id": 101, "project": "small"},
+                              {"change_id": 102, "project": "small", "timestamp": 9, "la": None}])
+    odd = odd.withColumn("project", F.when(F.col("change_id") != 100, F.col("project"))).withColumn(
+        "timestamp", F.when(F.col("change_id") != 101, F.col("timestamp")))
+    ordered = []
+    monkeypatch.setattr(backtests, "changes", lambda *a: rows.unionByName(odd))
+    monkeypatch.setattr(fo, "sequenced", lambda df, f=fo.sequenced: ordered.append(f(df)) or ordered[-1])
+    got = backtests.cold_start_backtest(spark, "", Settings(start=20)).collect()
+    assert {r.change_id for r in got} == {i for i in range(0, 100, 10)}
+    assert [sorted(r.change_id for r in df.collect()) for df in ordered] == [[*range(0, 100, 10), 102]]
