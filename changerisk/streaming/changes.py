Gather the rows of a bucket before streams write them

Symptom: stream_fix_events spent most of its CPU time on writing and reading small files.
Evidence: the hint that gathers a bucket's rows only works with adaptive planning, which Spark switches off for streams that keep state. So each of 12 tasks wrote up to 64 files, and their number grew with tasks times buckets.
Fix: stream_fix_events and stream_change_upsert write their stored updates with adaptive planning on; the state keeps its fixed partitions. A small bucket is one file now, a large one is still split.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 700 -> 294 s, shuffle 0.15 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.09 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 34 -> 38 MB; at 6 GB of input CPU 861 -> 528 s, shuffle 0.88 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.55 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 36 -> 101 MB; with hot keys, at 1 GB of input CPU 671 -> 297 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.09 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 34 -> 38 MB.

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from changerisk.config import materialize, run_dir
 from changerisk.sources import change_log as cl
 from changerisk.sources.fix_events import FIX_COLUMNS
-from changerisk.streaming.common import read_buckets, run_available, stream_table, upsert_by_key
+from changerisk.streaming.common import (
+    adaptive_planning, read_buckets, run_available, stream_table, upsert_by_key,
+)
 
 
 def current_change_updates(deliveries: DataFrame) -> DataFrame:
@@ -28,7 +30,9 @@ def run_change_upsert(spark: SparkSession, deliveries: DataFrame, table: str,
                       checkpoint: str, buckets: int = 64) -> None:
     """Keep ``table`` equal to the current change table of every delivery seen so far."""
     def handler(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(spark, materialize(batch), table, ["change_id"], batch_id, buckets)
+        rows = materialize(batch)
+        with adaptive_planning(batch):
+            upsert_by_key(spark, rows, table, ["change_id"], batch_id, buckets)
 
     run_available(current_change_updates(deliveries), handler, checkpoint, "update")
 
@@ -62,7 +66,9 @@ def fix_record_updates(events: DataFrame) -> DataFrame:
 def run_fix_events(spark: SparkSession, events: DataFrame, table: str, checkpoint: str,
                    buckets: int = 64) -> None:
     def handler(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(spark, materialize(batch), table, ["change_id"], batch_id, buckets)
+        rows = materialize(batch)
+        with adaptive_planning(batch):
+            upsert_by_key(spark, rows, table, ["change_id"], batch_id, buckets)
 
     run_available(fix_record_updates(events), handler, checkpoint, "update")
 

@@ -16,6 +16,7 @@ query resumes after the last committed batch. A table belongs to one checkpoint
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -140,6 +141,23 @@ def read_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | No
     return df.where(F.col("batch_id") < int(batch_id))
 
 
+@contextmanager
+def adaptive_planning(batch: DataFrame):
+    """Within this, a micro-batch's session plans adaptively, even if its stream keeps state.
+
+    Spark switches that off for such a stream and then ignores the hint by which
+    :func:`write_buckets` gathers the rows of a bucket, so each task writes a file per bucket.
+    Only for work on rows that are stored: state keeps its fixed partitions.
+    """
+    conf, name = batch.sparkSession.conf, "spark.sql.adaptive.enabled"
+    before = conf.get(name)
+    conf.set(name, "true")
+    try:
+        yield
+    finally:
+        conf.set(name, before)
+
+
 def run_available(df: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
                   output_mode: str = "append") -> StreamingQuery:
     """Process everything available now through ``handler`` and wait for the end."""

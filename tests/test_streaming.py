@@ -86,6 +86,13 @@ def test_streams_keep_odd_rows_and_store_updates_as_they_come(spark, odd_feed, m
     assert plans and not any("Exchange" in p for p in plans)
 
 
+@pytest.mark.parametrize("stream", [changes.stream_change_upsert, changes.stream_fix_events])
+def test_a_batch_writes_one_file_for_each_small_bucket(spark, odd_feed, tmp_path, stream):
+    stream(spark, odd_feed, f"{tmp_path}/w")
+    folders = [f.parent for f in (tmp_path / "w/table/data").rglob("*.parquet")]
+    assert len(folders) == len(set(folders)) > 40
+
+
 def test_monthly_metrics_keep_only_the_columns_they_need(spark, feed, tmp_path):
     effort.stream_effort_evaluation(spark, feed, f"{tmp_path}/w", max_files=2)
     by_change, by_group = (common.read_buckets(spark, f"{tmp_path}/w/{t}") for t in ("by_change", "by_group"))
